@@ -1,0 +1,21 @@
+"""Joins against small dimension tables with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a side that is broadcast to every task. A side above
+# it is joined by shuffle (sort-merge), with adaptive skew-join splitting.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if its row count is checked small.
+
+    The count is an action on the small side alone; beyond the bound the join
+    falls back to a shuffle join, which adaptive execution may still convert.
+    """
+    n = small.count()
+    side = F.broadcast(small) if n <= max_rows else small
+    return big.join(side, on, how)
