@@ -35,6 +35,16 @@ def _null_safe_outer(state: DataFrame, changes: DataFrame, keys: Sequence[str])
     return joined.select(*merged_keys, *rest).withColumn(_IN_CHANGES, F.coalesce(F.col(_IN_CHANGES), F.lit(False)))
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join two keyed tables on ``keys`` with null-safe matching; keys appear once."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def keyed_upsert(state: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace rows whose key is in ``changes``, insert new keys, keep the rest.
 

@@ -1,0 +1,102 @@
+"""Final state of the stream when corrections interleave with micro-batches.
+
+Each landed file is one micro-batch at its landing time and each accepted
+correction applies at its receipt time (a file first on equal times, requests
+in seq order). The outcome per key follows from times alone, so it is computed
+with joins and grouped aggregates instead of replaying events one by one:
+
+* Risk: a drug's risk is the latest accepted correction received at or after
+  the landing of the drug's last report file, if there is one; otherwise
+  count × mean of all its reports. Count, score sum and mean always cover all
+  its reports (null for a drug known only from corrections).
+* Monthly: a corrected month starts from the latest accepted correction and
+  adds the reports of files landed strictly after it; other months count all
+  their reports.
+
+This is the state that the streaming job and the correction intake reach when
+they commit through one store in time order.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from aevigil.functions import is_severe
+from aevigil.operators.corrections import validate_risk_corrections, validate_temporal_corrections
+from aevigil.operators.summaries import STREAM, guarded_mean, month_column, n_reports, score_sum
+from aevigil.plans.summary_set import long_form
+
+
+def _accepted(validated: DataFrame, requests: DataFrame) -> DataFrame:
+    times = requests.select("seq", "received_at")
+    return validated.filter(F.col("status") == "accepted").join(times, "seq")
+
+
+def corrected_risk(reports: DataFrame, requests: DataFrame) -> DataFrame:
+    """Streaming risk table after interleaved risk corrections."""
+    per_drug = reports.groupBy("drug_name").agg(
+        n_reports().alias("total_reports"),
+        score_sum().alias("seriousness_sum"),
+        F.max("landed_at").alias("_last_report"),
+    )
+    corr = _accepted(validate_risk_corrections(requests), requests)
+    last = per_drug.select(F.col("drug_name").alias("_d"), "_last_report")
+    effective = (
+        corr.join(last, corr["drug_name"] == last["_d"], "left")
+        .filter(F.col("_last_report").isNull() | (F.col("received_at") >= F.col("_last_report")))
+        .groupBy("drug_name")
+        .agg(F.max_by("custom_risk_score", "seq").alias("_corrected"))
+    )
+    joined = per_drug.join(effective, "drug_name", "full_outer")
+    mean = F.when(F.col("total_reports").isNotNull(), guarded_mean(F.col("seriousness_sum"), F.col("total_reports")))
+    return joined.select(
+        "drug_name",
+        "total_reports",
+        "seriousness_sum",
+        mean.alias("avg_seriousness"),
+        F.coalesce(F.col("_corrected"), F.col("total_reports").cast("double") * mean).alias("custom_risk_score"),
+    )
+
+
+def corrected_monthly(reports: DataFrame, requests: DataFrame) -> DataFrame:
+    """Streaming monthly table after interleaved monthly corrections."""
+    per_file = (
+        reports.withColumn("report_month", month_column(STREAM))
+        .groupBy("report_month", "landed_at")
+        .agg(
+            n_reports().alias("n_ids"),
+            F.count(F.when(is_severe("severity"), 1)).alias("n_severe"),
+        )
+    )
+    corr = _accepted(validate_temporal_corrections(requests), requests)
+    latest = corr.groupBy("report_month").agg(
+        F.max_by(F.struct("total_reports", "severe_reports", "received_at"), "seq").alias("_c")
+    ).select("report_month", "_c.total_reports", "_c.severe_reports", F.col("_c.received_at").alias("_since"))
+    since = latest.select(F.col("report_month").alias("_m"), "_since")
+    counted = (
+        per_file.join(since, per_file["report_month"] == since["_m"], "left")
+        .filter(F.col("_since").isNull() | (F.col("landed_at") > F.col("_since")))
+        .groupBy("report_month")
+        .agg(F.sum("n_ids").alias("_add_total"), F.sum("n_severe").alias("_add_severe"))
+    )
+    joined = counted.join(latest, "report_month", "full_outer")
+    return joined.select(
+        "report_month",
+        (F.coalesce(F.col("total_reports"), F.lit(0)) + F.coalesce(F.col("_add_total"), F.lit(0)))
+        .cast("long")
+        .alias("total_reports"),
+        (F.coalesce(F.col("severe_reports"), F.lit(0)) + F.coalesce(F.col("_add_severe"), F.lit(0)))
+        .cast("long")
+        .alias("severe_reports"),
+    )
+
+
+def stream_with_corrections(reports: DataFrame, requests: DataFrame) -> DataFrame:
+    """Final risk and monthly tables in long form."""
+    return long_form(
+        {
+            "drug_risk_scores": corrected_risk(reports, requests),
+            "temporal_analysis": corrected_monthly(reports, requests),
+        }
+    )

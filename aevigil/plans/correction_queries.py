@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aevigil.operators import corrections, summaries
+from aevigil.plans import corrected_stream
 from aevigil.sources import tables
 
 
@@ -44,3 +45,8 @@ def apply_temporal_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return corrections.apply_temporal_corrections(
         state, corrections.validate_temporal_corrections(_requests(spark, base_dir))
     )
+
+
+def stream_with_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming risk and monthly tables with corrections applied in time order."""
+    return corrected_stream.stream_with_corrections(tables.reports(spark, base_dir), _requests(spark, base_dir))

@@ -106,6 +106,26 @@ def summaries_from_cube(cube: DataFrame, variant: str = BATCH) -> dict[str, Data
     return {name: out[name].select(*specs[name].columns) for name in specs}
 
 
+def seed_summaries_from_cube(cube: DataFrame) -> dict[str, DataFrame]:
+    """Batch summaries of a history, in the streaming layout a stream can continue.
+
+    Counts, months and hospital rows follow the batch rules (the cube must be
+    a batch cube); the two mean tables also store the history's report count
+    and score sum next to the batch mean and risk, so a later micro-batch can
+    add to them.
+    """
+    tables = summaries_from_cube(cube, BATCH)
+    tables["severe_adverse_events"] = cube.groupBy("adverse_event").agg(
+        _ids().alias("report_count"), _score_sum().alias("seriousness_sum"), _batch_mean().alias("avg_seriousness_score")
+    )
+    tables["drug_risk_scores"] = (
+        cube.groupBy("drug_name")
+        .agg(_ids().alias("total_reports"), _score_sum().alias("seriousness_sum"), _batch_mean().alias("avg_seriousness"))
+        .withColumn("custom_risk_score", F.col("total_reports").cast("double") * F.col("avg_seriousness"))
+    )
+    return {name: tables[name].select(*STREAM_SUMMARIES[name].columns) for name in STREAM_SUMMARIES}
+
+
 def seven_summaries(reports: DataFrame, variant: str = BATCH) -> dict[str, DataFrame]:
     """The seven tables straight from report rows (one shared cube)."""
     return summaries_from_cube(report_cube(reports, variant), variant)
