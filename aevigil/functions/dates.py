@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing ASCII white space and control characters, which the
-# lenient parser ignores.
-_EDGE_SPACE = r"^[\s\x00-\x1f]+|[\s\x00-\x1f]+$"
-# yyyy, yyyy-M, yyyy-M-d, then optionally 'T' or ' ' and any text.
-_LENIENT_SHAPE = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([T ].*)?)?)?$"
+# A lenient date starts, after white space and control characters (which the
+# parser trims), with exactly four year digits followed by '-' or the end of
+# the value. The check looks at the first few characters only; the parser then
+# accepts yyyy, yyyy-M and yyyy-M-d optionally followed by 'T' or ' ' and any
+# text, and rejects impossible calendar dates such as 2025-02-30.
+_LENIENT_START = r"^[\x00-\x20]*[0-9]{4}(-|[\x00-\x20]*$)"
 _STRICT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -25,16 +26,13 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_date_lenient(c: str | Column) -> Column:
-    """Batch rule: trimmed ``yyyy[-M[-d]]`` with optional 'T'/space suffix.
+    """Batch rule: ``yyyy[-M[-d]]`` with an optional 'T'/space suffix, else null.
 
-    The shape check keeps out what Spark's own parser would also take (signs,
-    years of five or more digits); ``try_to_date`` then rejects impossible
-    calendar dates such as 2025-02-30.
+    Spark's own date parser implements the rule; the start check keeps out
+    the forms it would also take (a sign, years of five or more digits).
     """
-    trimmed = F.regexp_replace(_col(c), _EDGE_SPACE, "")
-    # (?s) lets the suffix after 'T' or ' ' span line breaks.
-    ok = trimmed.rlike("(?s)" + _LENIENT_SHAPE)
-    return F.when(ok, F.try_to_date(trimmed))
+    col = _col(c)
+    return F.when(col.rlike(_LENIENT_START), F.try_to_date(col))
 
 
 def parse_date_strict(c: str | Column) -> Column:

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters treated as white space when trimming submitted names and months:
-# ASCII white space, the information separators, NEL, no-break space and the
-# Unicode space separators, line and paragraph separators.
-_SPACE_CLASS = (
-    r"[\s\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# Characters treated as white space when trimming names and months and when
+# deciding whether a CSV value needs quotes: tab, line feed, vertical tab, form
+# feed, carriage return, the four ASCII information separators, space, next
+# line, no-break space, ogham space mark, the spaces U+2000 to U+200A, line
+# separator, paragraph separator, narrow no-break space, medium mathematical
+# space and ideographic space.
+SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-_EDGES = f"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
 
 _DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _INTEGER = r"^[+-]?[0-9]+$"
@@ -24,7 +27,13 @@ SIGNAL_SEPARATOR = " • "
 def strip_space(c: str | Column) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, _EDGES, "")
+    return F.btrim(col, F.lit(SPACE_CHARS))
+
+
+def has_edge_space(c: Column) -> Column:
+    """True when the text starts or ends with white space (first/last character lookup)."""
+    chars = list(SPACE_CHARS)
+    return F.substring(c, 1, 1).isin(chars) | F.substring(c, -1, 1).isin(chars)
 
 
 def is_decimal_text(c: Column) -> Column:

@@ -35,7 +35,7 @@ BAD_SCORE = "bad_score"
 
 # Spaces removed from both ends of a drug name before comparing it with the
 # catalog ignoring case: space, tab and no-break space.
-_NAME_EDGES = r"^[ \t\x{A0}]+|[ \t\x{A0}]+$"
+_NAME_EDGES = " \t\xa0"
 
 
 def filter_severe(reports: DataFrame, labels: Sequence[str] = SEVERE_LABELS) -> DataFrame:
@@ -180,7 +180,7 @@ def unknown_drugs(reports: DataFrame, catalog: DataFrame) -> DataFrame:
     unknown = join_small(names, catalog.select("drug_name"), "drug_name", "left_anti")
 
     def norm(c: str) -> F.Column:
-        return F.lower(F.regexp_replace(F.col(c), _NAME_EDGES, ""))
+        return F.lower(F.btrim(F.col(c), F.lit(_NAME_EDGES)))
 
     canon = catalog.select(norm("drug_name").alias("_norm"), F.col("drug_name").alias("catalog_name"))
     canon = canon.groupBy("_norm").agg(F.min("catalog_name").alias("catalog_name"))

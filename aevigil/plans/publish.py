@@ -3,22 +3,22 @@
 ``publish_summaries`` computes all seven tables from one report cube and
 commits them as one snapshot of a ``SummaryStore``: readers see the previous
 set or the new set, never a mix, and a failed write raises and leaves the
-previous snapshot current. The cube is checkpointed to the shared checkpoint
-folder, so the seven rollups neither rescan the reports nor depend on cached
-blocks that a lost executor would take with it.
+previous snapshot current. The cube is persisted while the seven rollups are
+written, so the reports are scanned once; blocks lost with an executor are
+recomputed from the cube's short lineage (one scan and one aggregation).
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aevigil.operators import views
 from aevigil.plans.summary_set import long_form, report_cube, summaries_from_cube
 from aevigil.schema import BATCH_SUMMARIES, LONG_KEYS, STREAM_SUMMARIES, SUMMARY_NAMES
-from aevigil.session import checkpoint_root
 from aevigil.sources.store import Commit, SummaryStore
 
 # Parallel table writes per commit: the seven writes are independent jobs.
@@ -34,12 +34,14 @@ def write_tables(store: SummaryStore, tables: dict[str, DataFrame]) -> dict[str,
 
 def publish_summaries(spark: SparkSession, reports: DataFrame, store: SummaryStore, variant: str = "batch") -> Commit:
     """Compute the seven summaries of ``reports`` and commit them as one snapshot."""
-    checkpoint_root(spark)
-    cube = report_cube(reports, variant).checkpoint(eager=True)
-    tables = summaries_from_cube(cube, variant)
-    base = store.latest()
-    paths = write_tables(store, tables)
-    return store.commit(paths, base)
+    cube = report_cube(reports, variant).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables = summaries_from_cube(cube, variant)
+        base = store.latest()
+        paths = write_tables(store, tables)
+        return store.commit(paths, base)
+    finally:
+        cube.unpersist()
 
 
 def snapshot_tables(store: SummaryStore, commit: Commit | None = None, names=SUMMARY_NAMES) -> dict[str, DataFrame]:

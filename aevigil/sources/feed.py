@@ -34,7 +34,7 @@ _CSV_OPTIONS = {
     "emptyValue": "",
 }
 # A quoted CSV value, with doubled quotes inside it.
-_QUOTED = r'"([^"]|"")*"'
+_QUOTED = r'"[^"]*(?:""[^"]*)*"'
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
