@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aevigil.functions import month_key, parse_date_lenient, signal_label
+from aevigil.session import checkpoint_root
 
 
 def rank_order(measure: str | None, keys: Sequence[str], ascending: bool = False) -> list[Column]:
@@ -43,12 +44,16 @@ def rank_all(summary: DataFrame, order: Sequence[Column], rank_col: str = "rank"
     partition ``monotonically_increasing_id`` counts rows in order, and a
     per-partition offset table (one row per partition, so bounded by the
     partition count and safe to broadcast) turns local numbers into global
-    positions. The whole table never passes through one task.
+    positions. The numbered rows are checkpointed to the shared checkpoint
+    folder so that the offsets and the rows come from one materialization.
+    The whole table never passes through one task.
     """
+    checkpoint_root(summary.sparkSession)
     sorted_rows = (
         summary.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33) + 1)
+        .checkpoint(eager=True)
     )
     sizes = sorted_rows.groupBy("_part").agg(F.max("_local").alias("_n"))
     offsets = sizes.withColumn(

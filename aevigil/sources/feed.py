@@ -75,20 +75,24 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     headers = file_headers(cleaned)
     joined = join_small(cleaned, headers, "file_name", "left")
     has_header = F.col(f"pos_{REPORT_COLUMNS[0]}").isNotNull()
-    parsed = F.from_csv(F.col("text"), _FIELDS_SCHEMA.simpleString(), _CSV_OPTIONS)
-    fields = F.array(*[parsed.getField(f"f{i}") for i in range(_N)])
+    # Parse each line once into an array of twelve fields; the binding step
+    # below only indexes into it.
+    parsed = joined.withColumn(
+        "_fields",
+        F.from_csv(F.col("text"), _FIELDS_SCHEMA.simpleString(), _CSV_OPTIONS),
+    ).withColumn("_fields", F.array(*[F.col("_fields").getField(f"f{i}") for i in range(_N)]))
     bound = [
-        F.when(has_header, F.element_at(fields, F.col(f"pos_{c}") + 1)).otherwise(fields.getItem(i)).alias(c)
+        F.when(has_header, F.element_at(F.col("_fields"), F.col(f"pos_{c}") + 1)).otherwise(F.col("_fields").getItem(i)).alias(c)
         for i, c in enumerate(REPORT_COLUMNS)
     ]
-    staged = joined.select(
+    staged = parsed.select(
         "file_name",
         "line_no",
         "line",
         "landed_at",
         "text",
         has_header.alias("_has_header"),
-        field_count(F.col("text")).alias("_fields"),
+        field_count(F.col("text")).alias("_fields_n"),
         *bound,
     )
     score = F.col("seriousness_score")
@@ -96,11 +100,16 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
     kind = (
         F.when((F.col("line_no") == 1) & F.col("_has_header"), F.lit("header"))
         .when(F.col("text") == "", F.lit("empty"))
-        .when((F.col("_fields") != _N) | ~score_ok, F.lit("rejected"))
+        .when((F.col("_fields_n") != _N) | ~score_ok, F.lit("rejected"))
         .otherwise(F.lit("report"))
     )
-    reason = F.when(kind == "rejected", F.when(F.col("_fields") != _N, F.lit(FIELD_COUNT)).otherwise(F.lit(BAD_SCORE)))
-    return staged.withColumn("kind", kind).withColumn("reason", reason)
+    reason = F.when(kind == "rejected", F.when(F.col("_fields_n") != _N, F.lit(FIELD_COUNT)).otherwise(F.lit(BAD_SCORE)))
+    classified = staged.withColumn("kind", kind).withColumn("reason", reason)
+    # Emit each classified line through a one-row generator. Filters on the
+    # result (accepted or rejected lines) then stay above it instead of being
+    # pushed into the parsing projection, where the optimizer would inline the
+    # CSV parse into the predicate once per referenced field.
+    return classified.select(F.inline(F.array(F.struct(*classified.columns))))
 
 
 def accepted_reports(lines: DataFrame) -> DataFrame:
