@@ -121,18 +121,21 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
 def duplicate_reports(reports: DataFrame) -> DataFrame:
     """Report ids on more than one row: copies, distinct versions, files, first and last landing.
 
-    Rows are first collapsed to distinct (id, content, file) cells, so exact
-    double submissions shrink map-side before the per-id step.
+    Most ids occur once, so the ids that repeat are found first with a narrow
+    count per id; only their rows (a semi-join, broadcast when the repeated
+    ids are few enough, else shuffled) go through the per-version and per-file
+    distinct counts. Those rows are collapsed to distinct (id, content, file)
+    cells map-side before the per-id step, so exact double submissions shrink
+    before any shuffle.
     """
     content = [c for c in REPORT_COLUMNS if c != "report_id"]
-    cells = (
-        reports.filter(F.col("report_id").isNotNull())
-        .groupBy("report_id", *content, "file_name")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("landed_at").alias("first_landed"),
-            F.max("landed_at").alias("last_landed"),
-        )
+    with_id = reports.filter(F.col("report_id").isNotNull())
+    repeated = with_id.groupBy("report_id").agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1)
+    rows = join_small(with_id, repeated.select("report_id"), "report_id", "left_semi")
+    cells = rows.groupBy("report_id", *content, "file_name").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"),
     )
     per_id = cells.groupBy("report_id").agg(
         F.sum("n").alias("copies"),
@@ -141,7 +144,7 @@ def duplicate_reports(reports: DataFrame) -> DataFrame:
         F.min("first_landed").alias("first_landed"),
         F.max("last_landed").alias("last_landed"),
     )
-    return per_id.filter(F.col("copies") > 1).select(
+    return per_id.select(
         "report_id",
         F.col("copies").cast("long").alias("copies"),
         F.col("versions").cast("long").alias("versions"),
