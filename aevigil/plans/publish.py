@@ -76,16 +76,26 @@ DASHBOARD_VIEWS = [
 ]
 
 
-def dashboard_views(store: SummaryStore, k: int = 10, commit: Commit | None = None) -> DataFrame:
-    """Six top-k rankings and the full monthly timeline from one snapshot.
-
-    Columns: view, rank, drug_name, adverse_event, report_month, value.
+def dashboard_views(
+    store: SummaryStore,
+    k: int = 10,
+    commit: Commit | None = None,
+    k_signals: int | None = None,
+    months: int | None = None,
+) -> DataFrame:
+    """Six top-k rankings and the monthly timeline from one snapshot.
+
+    Columns: view, rank, drug_name, adverse_event, report_month, value. The
+    dashboard shows ``k`` rows of every ranking and every month; the batch
+    report shows more signal pairs (``k_signals``) and only the first
+    ``months`` months.
     """
     commit = commit if commit is not None else store.latest()
     tables = snapshot_tables(store, commit)
     parts = []
     for view, table, measure, keys in DASHBOARD_VIEWS:
-        top = views.top_k(tables[table].select(*keys, measure), measure, keys, k)
+        n = k_signals if (k_signals and view == "top_hospitalization_signals") else k
+        top = views.top_k(tables[table].select(*keys, measure), measure, keys, n)
         parts.append(
             top.select(
                 F.lit(view).alias("view"),
@@ -94,7 +104,7 @@ def dashboard_views(store: SummaryStore, k: int = 10, commit: Commit | None = No
                 F.col(measure).cast("double").alias("value"),
             )
         )
-    timeline = views.monthly_timeline(tables["temporal_analysis"].select("report_month", "total_reports"))
+    timeline = views.monthly_timeline(tables["temporal_analysis"].select("report_month", "total_reports"), months)
     parts.append(
         timeline.select(
             F.lit("monthly_timeline").alias("view"),
@@ -109,3 +119,8 @@ def dashboard_views(store: SummaryStore, k: int = 10, commit: Commit | None = No
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def batch_report_views(store: SummaryStore, commit: Commit | None = None) -> DataFrame:
+    """The batch report's views: top 10 rankings, top 15 signal pairs, first 12 months."""
+    return dashboard_views(store, 10, commit, k_signals=15, months=12)

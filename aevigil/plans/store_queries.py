@@ -41,6 +41,12 @@ def dashboard_views(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish.dashboard_views(store)
 
 
+def batch_report_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The batch report's views from the published summaries (15 signal pairs, 12 months)."""
+    store = published_store(spark, base_dir, "batch-report")
+    return publish.batch_report_views(store)
+
+
 def consistent_snapshot_read(spark: SparkSession, base_dir: str) -> DataFrame:
     """All seven summaries of one committed version, with that version number.
 
