@@ -1,4 +1,4 @@
--- batch_report_views: reference SQL (DuckDB) over the landed tables.
+-- batch_report_views: what the query returns, in DuckDB SQL over the landed tables.
 with reports as (
     select *,
         case when regexp_matches(_t, '(?s)^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([T ].*)?)?)?$')

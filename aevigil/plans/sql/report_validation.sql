@@ -1,4 +1,4 @@
--- report_validation: reference SQL (DuckDB) over the landed tables.
+-- report_validation: what the query returns, in DuckDB SQL over the landed tables.
 select report_id, file_name, landed_at, report_date, drug_name, seriousness_score, reason
 from (
     select *, case

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what a query returns.
+"""SQL (DuckDB dialect) that states what a query returns.
 
 Each ``sql/<query>.sql`` file computes the same result as the query of that
 name over the landed tables registered as views under their table names. The

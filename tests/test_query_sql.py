@@ -1,4 +1,4 @@
-"""Every query that has reference SQL returns the same rows as that SQL."""
+"""Every query that has SQL stating its result returns the same rows as that SQL."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ def query_function(name: str):
 
 @pytest.mark.parametrize("name", sql_names())
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_its_sql(spark, name, folder):
     base = f"{data_root()}/{folder}"
     df = query_function(name)(spark, base)
     expected, columns = duck(base, sql_text(name))
