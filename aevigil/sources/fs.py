@@ -32,10 +32,10 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 text file (a commit record); fails if it exists."""
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+    """Write a small UTF-8 text file (a commit record); fails if it exists unless ``overwrite``."""
     fs, p = hadoop_path(spark, path)
-    out = fs.create(p, False)
+    out = fs.create(p, overwrite)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -59,3 +59,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = hadoop_path(spark, path)
+    return bool(fs.exists(p))
