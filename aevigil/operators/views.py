@@ -103,6 +103,11 @@ def json_records(view: DataFrame, fields: Sequence[str], keep: Sequence[str] = (
     return view.select(*keep, record.alias("record"))
 
 
+def write_json_records(view: DataFrame, path: str) -> None:
+    """Write a view as JSON lines, one object per row, null fields written out."""
+    view.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+
+
 def report_preview(reports: DataFrame, n: int = 5) -> DataFrame:
     """A quick look at ``n`` normalized reports: parsed date and its month."""
     parsed = parse_date_lenient("report_date")

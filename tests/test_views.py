@@ -48,3 +48,13 @@ def test_json_records_keep_nulls_and_text(spark):
 def test_signal_label_writes_null_sides(spark):
     df = spark.createDataFrame([("A", None, 2), (None, "E", 1)], "drug_name string, adverse_event string, hospitalization_count long")
     assert sorted(r.label for r in views.signal_labels(df).collect()) == ["A • null", "null • E"]
+
+
+def test_written_json_lines_keep_null_fields(spark):
+    from aevigil.session import new_work_dir
+
+    df = spark.createDataFrame([(1, "A", None)], "rank int, drug_name string, custom_risk_score double")
+    path = f"{new_work_dir(spark, 'json')}/view"
+    views.write_json_records(df, path)
+    lines = [r.value for r in spark.read.text(path).collect()]
+    assert [json.loads(x) for x in lines] == [{"rank": 1, "drug_name": "A", "custom_risk_score": None}]
