@@ -33,18 +33,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return f"{data_root()}/sf0.001"
-
-
-@pytest.fixture(scope="session")
-def sf01() -> str:
-    return f"{data_root()}/sf0.01"
-
-
-@pytest.fixture(scope="session")
-def odd_dir() -> str:
-    return f"{data_root()}/odd"
