@@ -36,6 +36,8 @@ def publish_summaries(spark: SparkSession, reports: DataFrame, store: SummarySto
     """Compute the seven summaries of ``reports`` and commit them as one snapshot."""
     cube = report_cube(reports, variant).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        # Materialize the cube once, before the seven writes read it in parallel.
+        cube.count()
         tables = summaries_from_cube(cube, variant)
         base = store.latest()
         paths = write_tables(store, tables)
