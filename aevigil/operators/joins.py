@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (an action on ``df`` alone)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only if its row count is checked small.
 
     The count is an action on the small side alone; beyond the bound the join
     falls back to a shuffle join, which adaptive execution may still convert.
     """
-    n = small.count()
-    side = F.broadcast(small) if n <= max_rows else small
+    side = F.broadcast(small) if is_small(small, max_rows) else small
     return big.join(side, on, how)

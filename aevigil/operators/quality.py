@@ -23,7 +23,7 @@ from aevigil.functions import (
     utc_date,
     utc_month,
 )
-from aevigil.operators.joins import join_small
+from aevigil.operators.joins import is_small, join_small
 from aevigil.schema import COMPLETE_FILE_SUFFIX, REPORT_COLUMNS, SEVERE_LABELS
 
 # Quarantine reasons, checked in this order; the first failure wins.
@@ -122,16 +122,18 @@ def duplicate_reports(reports: DataFrame) -> DataFrame:
     """Report ids on more than one row: copies, distinct versions, files, first and last landing.
 
     Most ids occur once, so the ids that repeat are found first with a narrow
-    count per id; only their rows (a semi-join, broadcast when the repeated
-    ids are few enough, else shuffled) go through the per-version and per-file
-    distinct counts. Those rows are collapsed to distinct (id, content, file)
+    count per id; only their rows (a semi-join) go through the per-version and
+    per-file distinct counts. Those rows are collapsed to distinct (id, content, file)
     cells map-side before the per-id step, so exact double submissions shrink
     before any shuffle.
     """
     content = [c for c in REPORT_COLUMNS if c != "report_id"]
     with_id = reports.filter(F.col("report_id").isNotNull())
     repeated = with_id.groupBy("report_id").agg(F.count(F.lit(1)).alias("_copies")).filter(F.col("_copies") > 1)
-    rows = join_small(with_id, repeated.select("report_id"), "report_id", "left_semi")
+    # A plain semi-join: adaptive execution measures the repeated ids once
+    # their aggregation has run and broadcasts them when they are few, so the
+    # id count is not computed twice.
+    rows = with_id.join(repeated.select("report_id"), "report_id", "left_semi")
     cells = rows.groupBy("report_id", *content, "file_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("landed_at").alias("first_landed"),
@@ -180,14 +182,20 @@ def unknown_drugs(reports: DataFrame, catalog: DataFrame) -> DataFrame:
     no-break spaces and ignoring case on both sides.
     """
     names = reports.filter(F.col("drug_name").isNotNull()).groupBy("drug_name").agg(F.count(F.lit(1)).alias("reports"))
-    unknown = join_small(names, catalog.select("drug_name"), "drug_name", "left_anti")
+    # One size check of the catalog covers both joins: the second side is
+    # derived from the catalog and never larger.
+    small = is_small(catalog)
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
 
     def norm(c: str) -> F.Column:
         return F.lower(F.btrim(F.col(c), F.lit(_NAME_EDGES)))
 
+    unknown = names.join(side(catalog.select("drug_name")), "drug_name", "left_anti")
     canon = catalog.select(norm("drug_name").alias("_norm"), F.col("drug_name").alias("catalog_name"))
     canon = canon.groupBy("_norm").agg(F.min("catalog_name").alias("catalog_name"))
-    return join_small(unknown.withColumn("_norm", norm("drug_name")), canon, "_norm", "left").select(
+    return unknown.withColumn("_norm", norm("drug_name")).join(side(canon), "_norm", "left").select(
         "drug_name", F.col("reports").cast("long").alias("reports"), "catalog_name"
     )
 
