@@ -39,25 +39,35 @@ NOT_INTEGER = "not_integer"
 _OBJECT_SHAPE = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
 
 
-def _exponent_number(member: str) -> Column:
-    """True when ``member`` is a bare JSON number written with an exponent.
+def _number_literal(member: str) -> Column:
+    """The literal text of ``member`` when its value is a bare JSON number, else ''.
 
-    Spark re-renders such numbers (1e1 becomes 10.0), so the literal's shape is
-    checked on the raw payload.
+    Spark's JSON reader re-renders numbers it reads as text (1e1 becomes 10.0,
+    10000000.0 becomes 1.0E7), so the literal is taken from the payload itself.
     """
-    return F.col("payload").rlike(f'"{member}"[ \\t\\r\\n]*:[ \\t\\r\\n]*-?[0-9.]+[eE]')
+    return F.regexp_extract(F.col("payload"), f'"{member}"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?[0-9][0-9.eE+-]*)', 1)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Adds ``route`` ('risk', 'temporal' or 'invalid_type') and the parsed members."""
+    """Adds ``route`` ('risk', 'temporal' or 'invalid_type') and the members as text.
+
+    A member's text is a JSON string's content or a number's literal; JSON
+    null and absence are null.
+    """
     parsed = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
     is_object = F.coalesce(F.col("payload").rlike(_OBJECT_SHAPE), F.lit(False))
     kind = parsed.getField("type")
     route = F.when(is_object & kind.isin(*ROUTES), kind).otherwise(F.lit(INVALID_TYPE))
+
+    def member(f: str) -> Column:
+        literal = _number_literal(f)
+        value = parsed.getField(f)
+        return F.when(value.isNotNull() & (literal != ""), literal).otherwise(value)
+
     return requests.select(
         "*",
         route.alias("route"),
-        *[parsed.getField(f).alias(f"_{f}") for f in PAYLOAD_FIELDS if f != "type"],
+        *[member(f).alias(f"_{f}") for f in PAYLOAD_FIELDS if f != "type"],
     )
 
 
@@ -70,7 +80,7 @@ def _risk_checks(parsed: DataFrame) -> DataFrame:
     name = strip_space(F.col("_drug_name"))
     score = strip_space(F.col("_custom_risk_score"))
     missing = name.isNull() | (name == "") | F.col("_custom_risk_score").isNull()
-    numeric = is_decimal_text(score) & ~_exponent_number("custom_risk_score")
+    numeric = is_decimal_text(score)
     reason = F.when(missing, F.lit(MISSING_FIELD)).when(~numeric, F.lit(NOT_NUMERIC))
     ok = reason.isNull()
     return parsed.select(
