@@ -46,6 +46,17 @@ def month_column(variant: str = BATCH) -> Column:
     return month_key(parse("report_date"))
 
 
+def normalize_reports(reports: DataFrame, variant: str = BATCH) -> DataFrame:
+    """Reports with ``report_date`` parsed to a date and ``report_month`` added.
+
+    The batch variant parses leniently, the streaming variant strictly; a date
+    that cannot be read becomes null and falls into the null month.
+    """
+    parse = parse_date_lenient if variant == BATCH else parse_date_strict
+    parsed = parse("report_date")
+    return reports.withColumn("report_date", parsed).withColumn("report_month", month_key(F.col("report_date")))
+
+
 def hospital_predicate(variant: str = BATCH) -> Column:
     return hospital_like("outcome") if variant == BATCH else hospital_ci("outcome")
 

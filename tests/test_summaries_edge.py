@@ -87,3 +87,11 @@ def test_cube_rollups_equal_direct_summaries(edge, variant):
         got = sorted(map(tuple, cube[name].collect()), key=repr)
         want = sorted(map(tuple, df.select(*cube[name].columns).collect()), key=repr)
         assert got == want, name
+
+
+def test_normalize_reports_by_variant(edge):
+    batch = {r.report_id: (str(r.report_date), r.report_month) for r in summaries.normalize_reports(edge, "batch").collect()}
+    stream = {r.report_id: (str(r.report_date), r.report_month) for r in summaries.normalize_reports(edge, "stream").collect()}
+    assert batch["E3"] == ("2024-02-03", "2024-02") and stream["E3"] == ("None", None)
+    assert batch["E4"] == ("None", None) and stream["E4"] == ("None", None)
+    assert batch["E5"] == stream["E5"] == ("2023-12-31", "2023-12")
