@@ -113,6 +113,15 @@ def valid_reports(landed: DataFrame) -> DataFrame:
     return landed.filter(F.coalesce(ok, F.lit(False)))
 
 
+def quarantine_reports(landed: DataFrame, quarantine_path: str) -> DataFrame:
+    """Append the failing rows, with their reason, to the quarantine table; return the valid rows.
+
+    The valid rows are returned lazily and flow on unchanged to the summaries.
+    """
+    report_validation(landed).write.mode("append").parquet(quarantine_path)
+    return valid_reports(landed)
+
+
 def distinct_reports(reports: DataFrame) -> DataFrame:
     """Reports with exact repeats removed (all columns equal, nulls equal).
 

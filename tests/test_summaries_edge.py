@@ -95,3 +95,20 @@ def test_normalize_reports_by_variant(edge):
     assert batch["E3"] == ("2024-02-03", "2024-02") and stream["E3"] == ("None", None)
     assert batch["E4"] == ("None", None) and stream["E4"] == ("None", None)
     assert batch["E5"] == stream["E5"] == ("2023-12-31", "2023-12")
+
+
+def test_quarantine_writes_failures_and_passes_valid_rows(spark, edge):
+    from aevigil.operators import quality
+    from aevigil.session import new_work_dir
+
+    path = f"{new_work_dir(spark, 'quarantine')}/quarantine"
+    valid = quality.quarantine_reports(edge, path)
+    reasons = {(r.report_id, r.reason) for r in spark.read.parquet(path).collect()}
+    assert reasons == {
+        (None, "missing_id"),
+        ("E2", "bad_score"),
+        ("E3", "bad_date"),
+        ("E4", "bad_date"),
+        ("E5", "bad_score"),
+    }
+    assert sorted(r.report_id for r in valid.collect()) == ["E1", "E1"]
