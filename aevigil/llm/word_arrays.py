@@ -56,26 +56,34 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of each text, in order, and the index of each text's first word."""
+def word_runs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The column's bytes, where each word starts, and the index of each text's first word."""
     data, offsets = utf8_bytes(column)
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(column) + 1, np.int64)
     solid = ~_IS_SPACE[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     firsts = offsets[:-1][offsets[:-1] < len(data)]
     begins[firsts] = solid[firsts]
     starts = np.flatnonzero(begins)
+    return data, starts, np.searchsorted(starts, offsets)
+
+
+def run_values(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash for the word at each start."""
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(column) + 1, np.int64)
+        return np.zeros(0, np.uint64)
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     with np.errstate(over="ignore"):
         power = np.cumprod(np.full(int(lengths.max()), _STEP, np.uint64))
         values = _BYTE_VALUE[data[starts[0] :]] * power[place]
-        hashes = mix(np.add.reduceat(values, starts - starts[0]))
-    return hashes, np.searchsorted(starts, offsets)
+        return mix(np.add.reduceat(values, starts - starts[0]))
+
+
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of each text, in order, and the index of each text's first word."""
+    data, starts, first = word_runs(column)
+    return run_values(data, starts), first
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
