@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,77 +21,103 @@ from aevigil.llm.components import connected_components, stored
 from aevigil.llm.word_arrays import mix, shingle_sets, text_blocks
 from aevigil.sources.tables import read_table
 
-#: Texts are linked if their shingle sets have this percentage of their union in common.
-PERCENT = 85
-#: Permutations, each with a minimum and a maximum, and values per band. Texts at the
-#: threshold share none of the 32 bands with a chance of 3 in 10 million.
-PERMUTATIONS = 96
-BAND_VALUES = 6
+#: Permutations, each with a minimum and a maximum.
+PERMUTATIONS = 90
+
+
+@dataclass(frozen=True)
+class Likeness:
+    """Words per shingle, and the percentage of their union that linked texts' shingle sets have in common."""
+
+    words: int = 5
+    percent: int = 80
+
+    @property
+    def band_values(self) -> int:
+        """Signature values per band: texts at the threshold miss each other in all bands with a chance below one in a million."""
+        bands = lambda r: 2 * PERMUTATIONS // r
+        return max(r for r in (1, 2, 3, 4, 5, 6) if r == 1 or (1 - (self.percent / 100) ** r) ** bands(r) < 1e-6)
+
 
 _rng = np.random.Generator(np.random.PCG64(7))
 _TIMES = _rng.integers(1, 2**64, PERMUTATIONS, dtype=np.uint64) | np.uint64(1)
 
 
-def signature_bands(shingles: np.ndarray) -> np.ndarray:
+def signature_bands(shingles: np.ndarray, band_values: int) -> np.ndarray:
     """The band hashes of one shingle set."""
     low, high = np.full(PERMUTATIONS, 2**64 - 1, np.uint64), np.zeros(PERMUTATIONS, np.uint64)
     for at in range(0, len(shingles), 2048):
         hashed = _TIMES[:, None] * shingles[None, at : at + 2048]
         np.minimum(low, hashed.min(1), out=low)
         np.maximum(high, hashed.max(1), out=high)
-    values = np.concatenate([low, high]).reshape(-1, BAND_VALUES)
+    values = np.concatenate([low, high]).reshape(-1, band_values)
     hashes = np.arange(1, len(values) + 1, dtype=np.uint64)
-    for k in range(BAND_VALUES):
+    for k in range(band_values):
         hashes = mix(hashes + values[:, k])
     return hashes.view(np.int64)
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    with np.errstate(over="ignore"):
+def signatures(like: Likeness):
+    """A function from (id, text) to each text's set size, a digest of its set, and its bands."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in text_blocks(batch[1]):
                 part = batch.slice(a, b - a)
-                sets = list(shingle_sets(part[1]))
+                sets = list(shingle_sets(part[1], like.words))
                 keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
-                bands = [signature_bands(s) if len(s) else None for s in sets]
+                with np.errstate(over="ignore"):
+                    bands = [signature_bands(s, like.band_values) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part[0], pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
                     ["id", "n_shingles", "set_key", "bands"],
                 )
 
+    return sign
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for a, b in text_blocks(batch[1]):
-            part = batch.slice(a, b - a)
-            sets = [s.tobytes() for s in shingle_sets(part[1])]
-            yield pa.RecordBatch.from_arrays([part[0], pa.array(sets, pa.binary())], ["id", "shingles"])
 
+def full_sets(like: Likeness):
+    """A function from (id, text) to each text's whole shingle set."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b in text_blocks(batch[1]):
+                part = batch.slice(a, b - a)
+                sets = [s.tobytes() for s in shingle_sets(part[1], like.words)]
+                yield pa.RecordBatch.from_arrays([part[0], pa.array(sets, pa.binary())], ["id", "shingles"])
+
+    return gather
+
+
+def alike(like: Likeness):
+    """A function that keeps the pairs whose sets are alike enough."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y in zip(batch["of_a"], batch["of_b"], strict=True):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                both = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
+                keep.append(100 * both >= like.percent * (len(x) + len(y) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for x, y in zip(batch["of_a"], batch["of_b"], strict=True):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-            keep.append(100 * both >= PERCENT * (len(x) + len(y) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    return compare
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
     """The pairs (a, b) of ids whose full shingle sets are alike enough. ``texts`` has columns id and text."""
     pairs = stored(pairs.distinct(), "pairs")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, shingles binary"), "sets")
+    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(full_sets(like), "id long, shingles binary"), "sets")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_linked, "a long, b long")
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(alike(like), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", like: Likeness = Likeness()) -> DataFrame:
     """Each document's number of shingles and its component: columns id, n_shingles, component_id.
 
-    Words are split at white space, A-Z count as lower case, and a shingle is
-    three words, or the whole of a shorter text. component_id is the smallest
+    Words are split at white space, A-Z count as lower case, and a text shorter
+    than a shingle is one shingle. component_id is the smallest
     id reachable over links. A null text, or one without words, is linked with
     nothing. Keys are expected to be unique whole numbers; rows with a null key
     stand alone under a null component.
@@ -102,7 +129,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     with, so no link between components is missed.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = stored(texts.mapInArrow(_signatures, "id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
+    signed = stored(texts.mapInArrow(signatures(like), "id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
     full = signed.where("n_shingles > 0 AND id IS NOT NULL")
     classes = full.groupBy("set_key").agg(F.min("id").alias("class"))
     heads = full.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
@@ -114,7 +141,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     centre = shared.join(popular, "id").groupBy("band").agg(F.max_by("id", F.struct("popularity", "id")).alias("centre"))
     stars = shared.join(centre, "band").select("id", F.explode(F.array("first", "centre")).alias("other")).where("id <> other")
     stars = stars.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-    links = stored(confirmed(stars, texts), "stars")
+    links = stored(confirmed(stars, texts, like), "stars")
 
     joined = connected_components(links)
     placed = shared.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -125,10 +152,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     left = placed.where("component <> largest").select("band", "id", "n_shingles", "component").toDF("band", "a", "n_a", "c_a")
     right = placed.toDF("band", "b", "n_b", "c_b", "largest")
     ordered = (F.col("c_b") == F.col("largest")) | (F.col("a") < F.col("b"))
-    alike_size = 100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b")
+    alike_size = 100 * F.least("n_a", "n_b") >= like.percent * F.greatest("n_a", "n_b")
     rest = left.join(right, (left["band"] == right["band"]) & (F.col("c_a") != F.col("c_b")) & ordered & alike_size)
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(stars.distinct(), ["a", "b"], "left_anti")
-    more = confirmed(rest, texts)
+    more = confirmed(rest, texts, like)
 
     found = connected_components(links.union(more)).withColumnRenamed("id", "class")
     by_set = classes.join(found, "class", "left").select("set_key", F.coalesce("component", "class").alias("component_id"))
@@ -137,6 +164,6 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The near-duplicate component of every document; one document of each is kept."""
-    found = near_duplicates(read_table(spark, base_dir, "documents"))
+    """The near-duplicate component of every document at 85% of three-word shingles; one document of each is kept."""
+    found = near_duplicates(read_table(spark, base_dir, "documents"), like=Likeness(words=3, percent=85))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))

@@ -22,7 +22,7 @@ _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE_VALUE[_IS_SPACE] = 0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_SHINGLE = _rng.integers(1, 2**64, 3, dtype=np.uint64) | np.uint64(1)
+_SHINGLE = _rng.integers(1, 2**64, 16, dtype=np.uint64) | np.uint64(1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -86,18 +86,21 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return run_values(data, starts), first
 
 
-def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
-    """Each text's sorted distinct three-word shingles as 64-bit hashes.
+def shingle_sets(column: pa.Array, size: int = 3) -> Iterator[np.ndarray]:
+    """Each text's sorted distinct shingles of ``size`` words, 16 at most, as 64-bit hashes.
 
-    A text of one or two words has its whole word sequence as its only
-    shingle; a text without words has none.
+    A text of fewer words has its whole word sequence as its only shingle; a
+    text without words has none.
     """
     words, first = word_hashes(column)
     with np.errstate(over="ignore"):
-        tripled = mix(words[:-2] * _SHINGLE[0] + words[1:-1] * _SHINGLE[1] + words[2:] * _SHINGLE[2]) if len(words) > 2 else words[:0]
+        runs = np.zeros(max(len(words) - size + 1, 0), np.uint64)
+        for k in range(size if len(runs) else 0):
+            runs += words[k : k + len(runs)] * _SHINGLE[k]
+        runs = mix(runs)
         for a, b in zip(first[:-1], first[1:], strict=True):
-            if b - a >= 3:
-                yield np.unique(tripled[a : b - 2])
+            if b - a >= size:
+                yield np.unique(runs[a : b - size + 1])
             elif b > a:
                 yield mix(np.sum(words[a:b] * _SHINGLE[: b - a], keepdims=True) + np.uint64(b - a))
             else:
