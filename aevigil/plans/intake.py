@@ -18,7 +18,7 @@ from aevigil.operators.corrections import (
     validate_risk_corrections,
     validate_temporal_corrections,
 )
-from aevigil.sources.store import Commit, SummaryStore
+from aevigil.sources.store import Commit, CommitConflict, SummaryStore
 
 AUDIT_TABLE = "correction_outcomes"
 
@@ -27,8 +27,18 @@ def apply_correction_requests(store: SummaryStore, requests: DataFrame) -> Commi
     """Apply accepted requests to the latest snapshot and commit the result.
 
     The risk and monthly tables are replaced with their corrected versions;
-    the other five tables of the snapshot are carried over unchanged.
+    the other five tables of the snapshot are carried over unchanged. If a
+    stream or another writer commits meanwhile, the corrections are applied
+    again on top of its version.
     """
+    while True:
+        try:
+            return _apply_once(store, requests)
+        except CommitConflict:
+            continue
+
+
+def _apply_once(store: SummaryStore, requests: DataFrame) -> Commit:
     base = store.latest()
     if base is None:
         raise RuntimeError("no committed summaries to correct")

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aevigil.operators import views
-from aevigil.plans.summary_set import long_form, report_cube, summaries_from_cube
+from aevigil.operators.summaries import BATCH
+from aevigil.plans.summary_set import long_form, report_cube, seed_summaries_from_cube, summaries_from_cube
 from aevigil.schema import BATCH_SUMMARIES, LONG_KEYS, STREAM_SUMMARIES, SUMMARY_NAMES
 from aevigil.sources.store import Commit, SummaryStore
 
@@ -38,7 +39,8 @@ def publish_summaries(spark: SparkSession, reports: DataFrame, store: SummarySto
     try:
         # Materialize the cube once, before the seven writes read it in parallel.
         cube.count()
-        tables = summaries_from_cube(cube, variant)
+        # Batch tables also keep counts and score sums, so that a stream can go on from them.
+        tables = seed_summaries_from_cube(cube) if variant == BATCH else summaries_from_cube(cube, variant)
         base = store.latest()
         paths = write_tables(store, tables)
         return store.commit(paths, base)
@@ -56,9 +58,12 @@ def snapshot_tables(store: SummaryStore, commit: Commit | None = None, names=SUM
     return out
 
 
-def snapshot_long(store: SummaryStore, commit: Commit | None = None, names=SUMMARY_NAMES) -> DataFrame:
-    """Every table of one committed version in long form."""
-    return long_form(snapshot_tables(store, commit, names))
+def snapshot_long(store: SummaryStore, commit: Commit | None = None, names=SUMMARY_NAMES, layout=None) -> DataFrame:
+    """Every table of one committed version in long form, with the columns of ``layout`` (default: all)."""
+    tables = snapshot_tables(store, commit, names)
+    if layout is not None:
+        tables = {name: df.select(*layout[name].columns) for name, df in tables.items()}
+    return long_form(tables)
 
 
 def read_summary(store: SummaryStore, name: str, streaming: bool = False) -> DataFrame:

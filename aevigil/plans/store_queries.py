@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aevigil.plans import publish
 from aevigil.plans.intake import apply_correction_requests
+from aevigil.schema import BATCH_SUMMARIES
 from aevigil.session import new_work_dir
 from aevigil.sources import tables
 from aevigil.sources.store import SummaryStore
@@ -26,7 +27,7 @@ def published_store(spark: SparkSession, base_dir: str, purpose: str) -> Summary
 def publish_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the seven batch summaries as one snapshot; return it in long form."""
     store = published_store(spark, base_dir, "publish")
-    return publish.snapshot_long(store)
+    return publish.snapshot_long(store, layout=BATCH_SUMMARIES)
 
 
 def summary_scan(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,16 +51,17 @@ def batch_report_views(spark: SparkSession, base_dir: str) -> DataFrame:
 def consistent_snapshot_read(spark: SparkSession, base_dir: str) -> DataFrame:
     """All seven summaries of one committed version, with that version number.
 
-    A publish that has written its tables but not yet committed is invisible:
-    the snapshot is taken from the commit record read once at the start.
+    The snapshot is taken from the commit record read once at the start, so
+    the corrections committed before its tables are read stay invisible.
     """
     store = published_store(spark, base_dir, "snapshot")
     commit = store.latest()
-    return publish.snapshot_long(store, commit).withColumn("version", F.lit(commit.version).cast("long"))
+    apply_correction_requests(store, tables.correction_requests(spark, base_dir))
+    return publish.snapshot_long(store, commit, layout=BATCH_SUMMARIES).withColumn("version", F.lit(commit.version).cast("long"))
 
 
 def correction_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish, apply all correction requests, return the corrected risk and monthly tables."""
     store = published_store(spark, base_dir, "intake")
     commit = apply_correction_requests(store, tables.correction_requests(spark, base_dir))
-    return publish.snapshot_long(store, commit, ["drug_risk_scores", "temporal_analysis"])
+    return publish.snapshot_long(store, commit, ["drug_risk_scores", "temporal_analysis"], BATCH_SUMMARIES)

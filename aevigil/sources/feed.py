@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aevigil.operators.joins import join_small
 from aevigil.schema import REPORT_COLUMNS
 from aevigil.sources.csv_files import score_from_text
 
@@ -68,12 +67,11 @@ def parse_feed_lines(lines: DataFrame) -> DataFrame:
 
     Adds ``kind`` ('header', 'empty', 'report' or 'rejected'), ``reason`` for
     rejected lines and the twelve bound report fields (score as text) for the
-    others. The header table has one row per file; it is broadcast only when
-    its checked size is small, else joined by shuffle.
+    others. The header table has one row per file.
     """
     cleaned = clean_lines(lines)
     headers = file_headers(cleaned)
-    joined = join_small(cleaned, headers, "file_name", "left")
+    joined = cleaned.join(headers, "file_name", "left")
     has_header = F.col(f"pos_{REPORT_COLUMNS[0]}").isNotNull()
     # Parse each line once into an array of twelve fields; the binding step
     # below only indexes into it.

@@ -99,3 +99,18 @@ def test_table_requests_match_plain_python(spark, folder):
     assert temporal == {s: validate_temporal(parse(p)[1]) for s, p in reqs if parse(p)[0] == "temporal"}
     summary = {(r.route, r.outcome): r.requests for r in cq.correction_reject_summary(spark, base).collect()}
     assert sum(summary.values()) == len(reqs)
+
+
+def test_only_whole_objects_and_their_own_members_count(spark):
+    # Made-up payloads, deliberately malformed.
+    risk = '"type":"risk","drug_name":"A"'
+    rows = [
+        (1, "{%s,\"custom_risk_score\":5} {\"x\":1}" % risk),
+        (2, "{'type':'risk','drug_name':'A','custom_risk_score':5}"),
+        (3, "{\"note\":{\"custom_risk_score\":1},%s,\"custom_risk_score\":5}" % risk),
+        (4, "{%s,\"custom_risk_score\":%s}" % (risk, "9" * 400)),
+    ]
+    requests = spark.createDataFrame(rows, "seq long, payload string")
+    assert {r.seq: r.route for r in corrections.route_corrections(requests).collect()} == {1: "invalid_type", 2: "invalid_type", 3: "risk", 4: "risk"}
+    found = {r.seq: (r.reason, r.custom_risk_score) for r in corrections.validate_risk_corrections(requests).collect()}
+    assert found == {3: (None, 5.0), 4: ("not_numeric", None)}
