@@ -35,17 +35,25 @@ MISSING_FIELD = "missing_field"
 NOT_NUMERIC = "not_numeric"
 NOT_INTEGER = "not_integer"
 
-# A whole JSON object: '{' ... '}' with only white space around it.
+# A JSON object and nothing else, with white space around it at most.
 _OBJECT_SHAPE = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
+_STRICT_JSON = {"allowSingleQuotes": "false"}
+# An object or array without another one inside, after the outer object's brace.
+_INNERMOST = r"(?s)(?<=.)[ \t\r\n]*(?:\{[^{}\[\]]*\}|\[[^{}\[\]]*\])(?=.*\})"
+_NESTING = 8
 
 
 def _number_literal(member: str) -> Column:
     """The literal text of ``member`` when its value is a bare JSON number, else ''.
 
     Spark's JSON reader re-renders numbers it reads as text (1e1 becomes 10.0,
-    10000000.0 becomes 1.0E7), so the literal is taken from the payload itself.
+    10000000.0 becomes 1.0E7), so the literal is taken from the payload itself,
+    after objects and arrays nested in it are blanked from the inside out.
     """
-    return F.regexp_extract(F.col("payload"), f'"{member}"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?[0-9][0-9.eE+-]*)', 1)
+    own = F.col("payload")
+    for _ in range(_NESTING):
+        own = F.regexp_replace(own, _INNERMOST, "null")
+    return F.regexp_extract(own, f'"{member}"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?[0-9][0-9.eE+-]*)', 1)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -54,7 +62,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     A member's text is a JSON string's content or a number's literal; JSON
     null and absence are null.
     """
-    parsed = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
+    # Read as the only element of an array, text after the object makes the whole unreadable.
+    elements = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(PAYLOAD_SCHEMA), _STRICT_JSON)
+    parsed = F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
     is_object = F.coalesce(F.col("payload").rlike(_OBJECT_SHAPE), F.lit(False))
     kind = parsed.getField("type")
     route = F.when(is_object & kind.isin(*ROUTES), kind).otherwise(F.lit(INVALID_TYPE))
@@ -80,7 +90,7 @@ def _risk_checks(parsed: DataFrame) -> DataFrame:
     name = strip_space(F.col("_drug_name"))
     score = strip_space(F.col("_custom_risk_score"))
     missing = name.isNull() | (name == "") | F.col("_custom_risk_score").isNull()
-    numeric = is_decimal_text(score)
+    numeric = is_decimal_text(score) & F.coalesce(F.abs(score.try_cast("double")) < float("inf"), F.lit(False))
     reason = F.when(missing, F.lit(MISSING_FIELD)).when(~numeric, F.lit(NOT_NUMERIC))
     ok = reason.isNull()
     return parsed.select(

@@ -23,7 +23,6 @@ from aevigil.functions import (
     utc_date,
     utc_month,
 )
-from aevigil.operators.joins import is_small, join_small
 from aevigil.schema import COMPLETE_FILE_SUFFIX, REPORT_COLUMNS, SEVERE_LABELS
 
 # Quarantine reasons, checked in this order; the first failure wins.
@@ -185,20 +184,24 @@ def duplicate_reports(reports: DataFrame) -> DataFrame:
 
 
 def catalog_mismatch(reports: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per catalog drug with reports: rows whose class or maker disagrees with the catalog."""
+    """Per catalog drug with reports: rows whose class or maker disagrees with the catalog.
+
+    Reports are counted by name, class and maker before the join, so a drug
+    with very many reports brings only a few rows to it.
+    """
     cat = catalog.select(
         "drug_name", F.col("drug_class").alias("cat_class"), F.col("manufacturer").alias("cat_maker")
     )
-    r = reports.select("drug_name", "drug_class", "manufacturer")
-    joined = join_small(r, cat, "drug_name", "inner")
+    counted = reports.groupBy("drug_name", "drug_class", "manufacturer").agg(F.count(F.lit(1)).alias("n"))
+    joined = counted.join(cat, "drug_name")
     differs_class = F.col("drug_class").isNotNull() & F.col("cat_class").isNotNull() & (F.col("drug_class") != F.col("cat_class"))
     differs_maker = (
         F.col("manufacturer").isNotNull() & F.col("cat_maker").isNotNull() & (F.col("manufacturer") != F.col("cat_maker"))
     )
     return joined.groupBy("drug_name").agg(
-        F.count(F.lit(1)).alias("reports"),
-        F.count(F.when(differs_class, 1)).alias("class_conflicts"),
-        F.count(F.when(differs_maker, 1)).alias("maker_conflicts"),
+        F.sum("n").alias("reports"),
+        F.sum(F.when(differs_class, F.col("n")).otherwise(0)).alias("class_conflicts"),
+        F.sum(F.when(differs_maker, F.col("n")).otherwise(0)).alias("maker_conflicts"),
     )
 
 
@@ -210,20 +213,13 @@ def unknown_drugs(reports: DataFrame, catalog: DataFrame) -> DataFrame:
     no-break spaces and ignoring case on both sides.
     """
     names = reports.filter(F.col("drug_name").isNotNull()).groupBy("drug_name").agg(F.count(F.lit(1)).alias("reports"))
-    # One size check of the catalog covers both joins: the second side is
-    # derived from the catalog and never larger.
-    small = is_small(catalog)
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
     def norm(c: str) -> F.Column:
         return F.lower(F.btrim(F.col(c), F.lit(_NAME_EDGES)))
 
-    unknown = names.join(side(catalog.select("drug_name")), "drug_name", "left_anti")
+    unknown = names.join(catalog.select("drug_name"), "drug_name", "left_anti")
     canon = catalog.select(norm("drug_name").alias("_norm"), F.col("drug_name").alias("catalog_name"))
     canon = canon.groupBy("_norm").agg(F.min("catalog_name").alias("catalog_name"))
-    return unknown.withColumn("_norm", norm("drug_name")).join(side(canon), "_norm", "left").select(
+    return unknown.withColumn("_norm", norm("drug_name")).join(canon, "_norm", "left").select(
         "drug_name", F.col("reports").cast("long").alias("reports"), "catalog_name"
     )
 
