@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aevigil.llm.columns import let
-from aevigil.llm.word_arrays import WORD_PATTERN
 from aevigil.session import new_work_dir
 from aevigil.sources.tables import read_table
 
@@ -46,7 +45,8 @@ def line_chunks(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(WORD_PATTERN))
+    """Number of words, taken as one more than there are plain spaces."""
+    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
 
 
 def is_passage(chunk: Column) -> Column:
