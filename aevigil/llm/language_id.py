@@ -179,22 +179,28 @@ def tag_languages(docs: DataFrame, text: str, tagger: Tagger) -> DataFrame:
     kept = docs.drop("lang_pred", "score")
     names = np.array([*tagger.languages, UNDETERMINED], object)
 
+    def guessed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        scores, firsts = [], [np.zeros(1, np.int64)]
+        for a, b in text_blocks(column, 1 << 20):
+            features, first, texts = word_features(column[a:b])
+            if len(first) > 1 and tagger.languages:
+                scores.append(np.add.reduceat(tagger.weights[features], first[:-1]))
+            firsts.append(texts[1:] + firsts[-1][-1])
+        first = np.concatenate(firsts)
+        best, score = np.full(len(column), len(names) - 1), np.zeros(len(column))
+        full = np.flatnonzero(np.diff(first))
+        if scores and len(full):
+            found = marginals(np.concatenate(scores), np.append(first[full], first[-1]), tagger.transitions)
+            mean = np.add.reduceat(found, first[full]) / np.diff(first)[full, None]
+            best[full], score[full] = mean.argmax(1), np.minimum(mean.max(1), 1.0)
+        return names[best], score
+
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for series in batches:
-            column, words, firsts = pa.array(series, pa.string()), [], [np.zeros(1, np.int64)]
-            for a, b in text_blocks(column, 1 << 20):
-                features, first, texts = word_features(column[a:b])
-                if len(first) > 1 and tagger.languages:
-                    words.append(np.add.reduceat(tagger.weights[features], first[:-1]))
-                firsts.append(texts[1:] + firsts[-1][-1])
-            first = np.concatenate(firsts)
-            best, score = np.full(len(column), len(names) - 1), np.zeros(len(column))
-            full = np.flatnonzero(np.diff(first))
-            if words and len(full):
-                found = marginals(np.concatenate(words), np.append(first[full], first[-1]), tagger.transitions)
-                mean = np.add.reduceat(found, first[full]) / np.diff(first)[full, None]
-                best[full], score[full] = mean.argmax(1), np.minimum(mean.max(1), 1.0)
-            yield pd.DataFrame({"lang_pred": names[best], "score": score})
+            column = pa.array(series, pa.string())
+            parts = [guessed(column[a:b]) for a, b in text_blocks(column, 1 << 22)]
+            languages, scores = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else ([], [])
+            yield pd.DataFrame({"lang_pred": languages, "score": scores})
 
     guess = F.pandas_udf(predict, "lang_pred string, score double")
     return kept.withColumn("_guess", guess(F.col(text))).select(*kept.columns, "_guess.lang_pred", "_guess.score")
