@@ -72,7 +72,8 @@ def remove_repeated_chunks(docs: DataFrame, key: str = "doc_id", text: str = "te
     repeated = docs.sparkSession.read.parquet(f"{path}/repeated")
     # Only chunks whose hash repeats are compared by their bytes.
     texts = chunked.select("_id", F.explode(F.filter("chunks", is_passage)).alias("chunk")).withColumn("hash", F.xxhash64("chunk"))
-    texts = texts.join(repeated, "hash", "left_semi")
+    texts.join(repeated, "hash", "left_semi").write.parquet(f"{path}/texts")
+    texts = docs.sparkSession.read.parquet(f"{path}/texts")
     owners = texts.groupBy("hash", "chunk").agg(F.min("_id").alias("owner"), F.count("*").alias("n")).where("n > 1")
     owners.select("hash", F.sha2("chunk", 256).alias("sha"), "owner").write.parquet(f"{path}/owners")
     owners = docs.sparkSession.read.parquet(f"{path}/owners")
