@@ -1,6 +1,6 @@
 """Approximate nearest neighbours by largest inner product over an NN-descent graph.
 
-Every distinct vector is a node. The graph starts from neighbours within small
+Every distinct vector is a node. The graph starts from neighbours within
 blocks of nodes near the same pivot, and is then improved by joins: the
 neighbours of a node are introduced to each other, and each keeps the nearest
 it has met, until hardly anything changes. A query walks the graph greedily:
@@ -21,24 +21,36 @@ from aevigil.llm.components import stored
 from aevigil.sources.tables import read_table
 
 #: Neighbours of a node in the graph, and finds that a query keeps while it walks.
-DEGREE = 30
-BEAM = 120
+DEGREE = 60
+BEAM = 40
 #: Pivots are a sample; every node goes to the blocks of its nearest PIVOTS_EACH.
 PIVOTS = 256
-PIVOTS_EACH = 2
-BLOCK = 256
+PIVOTS_EACH = 8
+BLOCK = 2048
 #: The graph is done when fewer than this share of its links are new.
-SETTLED = 0.01
+SETTLED = 0.1
 FILTER_BITS = 512
 
 
-def as_matrix(column: pa.Array, kind=np.float16) -> np.ndarray:
-    """Vectors kept as bytes, one per row of the result."""
+def byte_rows(column: pa.Array) -> np.ndarray:
+    """Values of one length in bytes, one per row of the result."""
     if not len(column):
-        return np.zeros((0, 1), np.float32)
+        return np.zeros((0, 5), np.uint8)
     offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    return data.view(kind).reshape(len(column), -1).astype(np.float32)
+    return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].reshape(len(column), -1)
+
+
+def packed_vector(vector: list[float]) -> bytes:
+    """A vector as a scale and a signed byte for each component, enough to build and walk the graph."""
+    x = np.array(vector, np.float64)
+    scale = np.float32(np.clip(np.abs(x).max() / 127, 1e-15, 1e15))
+    return scale.tobytes() + np.rint(np.clip(x / scale, -127, 127)).astype(np.int8).tobytes()
+
+
+def as_matrix(column: pa.Array) -> np.ndarray:
+    """Packed vectors, one per row of the result."""
+    rows = byte_rows(column)
+    return rows[:, 4:].view(np.int8) * np.ascontiguousarray(rows[:, :4]).view(np.float32)
 
 
 def usable(vector: Column) -> Column:
@@ -54,15 +66,20 @@ def nearest_rows(pairs: DataFrame, owner: str, order: list[Column], n: int) -> D
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(node, vector) with the vector as half-precision bytes, scaled so that no component overflows."""
+    """(node, vector) with the vector packed."""
     for batch in batches:
-        packed = [np.clip(np.array(v, np.float32), -6e4, 6e4).astype(np.float16).tobytes() for v in batch[1].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch[0], pa.array(packed, pa.binary())], ["node", "vec"])
+        yield pa.RecordBatch.from_arrays([batch[0], pa.array(map(packed_vector, batch[1].to_pylist()), pa.binary())], ["node", "vec"])
+
+
+def best_links(pairs: DataFrame, *flags: str) -> DataFrame:
+    """Each node's DEGREE nearest of the proposed links (a, b, score), repeated ones once."""
+    once = pairs.repartition("a").groupBy("a", "b").agg(F.max("score").alias("score"), *[F.min(c).alias(c) for c in flags])
+    return nearest_rows(once, "a", [F.desc("score"), F.col("b")], DEGREE)
 
 
 def first_links(nodes: DataFrame) -> DataFrame:
     """Links (a, b, score) of each node to its nearest within its blocks."""
-    pivots = np.array([np.frombuffer(r.vec, np.float16) for r in nodes.orderBy(F.xxhash64("node")).limit(PIVOTS).collect()], np.float32)
+    pivots = as_matrix(pa.array([bytes(r.vec) for r in nodes.orderBy(F.xxhash64("node")).limit(PIVOTS).collect()], pa.binary()))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,10 +88,10 @@ def first_links(nodes: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([near[:, k].astype(np.int32), *batch.columns], ["pivot", "node", "vec"])
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, x = rows["node"].to_numpy(), np.array([np.frombuffer(v, np.float16) for v in rows["vec"]], np.float32)
+        ids, x = rows["node"].to_numpy(), as_matrix(pa.array(rows["vec"], pa.binary()))
         scores = x @ x.T
         np.fill_diagonal(scores, -np.inf)
-        n = min(DEGREE, len(ids) - 1)
+        n = min(DEGREE // 2, len(ids) - 1)  # other blocks bring the rest
         best = np.argpartition(-scores, max(n - 1, 0), 1)[:, :n]
         return pd.DataFrame({"a": np.repeat(ids, n), "b": ids[best].ravel(), "score": np.take_along_axis(scores, best, 1).ravel()})
 
@@ -82,7 +99,7 @@ def first_links(nodes: DataFrame) -> DataFrame:
     sizes = placed.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))  # a row for each pivot
     placed = placed.join(F.broadcast(sizes), "pivot").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     links = placed.groupBy("pivot", "block").applyInPandas(link, "a long, b long, score float")
-    return nearest_rows(links.distinct(), "a", [F.desc("score"), F.col("b")], DEGREE)
+    return best_links(links)
 
 
 def introduce(links: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
@@ -107,7 +124,7 @@ def introduce(links: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
             for group in batch["guests"]:
                 ids = group.values.field("node").to_numpy()
                 x, worst = as_matrix(group.values.field("vec")), group.values.field("worst").to_numpy()
-                filters = np.unpackbits(as_matrix(group.values.field("known"), np.uint8).astype(np.uint8), axis=1)
+                filters = np.unpackbits(byte_rows(group.values.field("known")), axis=1)
                 with np.errstate(over="ignore"):
                     fresh = filters[:, slot(ids)] == 0
                 scores = x @ x.T
@@ -123,7 +140,7 @@ def introduce(links: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
     back = nearest_rows(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "score"), "a", [F.desc("score"), F.col("b")], DEGREE)
     hosts = links.select("a", "b").union(back.select("a", "b")).distinct().toDF("host", "node")
     hosted = hosts.join(guests, "node").groupBy("host").agg(F.collect_list(F.struct("node", "vec", "worst", "known")).alias("guests"))
-    return hosted.select("guests").mapInArrow(meet, "a long, b long, score float").distinct()
+    return hosted.select("guests").mapInArrow(meet, "a long, b long, score float")
 
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
@@ -132,7 +149,7 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     while True:
         met = introduce(links, nodes, turn).withColumn("new", F.lit(1))
         merged = links.select("a", "b", "score", F.lit(0).alias("new")).union(met)
-        merged = stored(nearest_rows(merged, "a", [F.desc("score"), F.col("b")], DEGREE), "graph")
+        merged = stored(best_links(merged, "new"), "graph")
         new, total = merged.agg(F.coalesce(F.sum("new"), F.lit(0)), F.count("*")).first()
         links, turn = merged.drop("new"), turn + 1
         if new <= SETTLED * total:
@@ -154,10 +171,6 @@ def walk(queries: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFrame:
 
     found = scored(queries.select("query", F.col("start").alias("node"))).withColumn("open", F.lit(True))
     found = stored(found, "walk")
-    # Links are walked both ways, each node's nearest DEGREE backwards.
-    back = links.select(F.col("b").alias("a"), F.col("a").alias("b"), "score")
-    links = links.select("a", "b").union(nearest_rows(back, "a", [F.desc("score"), F.col("b")], DEGREE).select("a", "b"))
-    links = stored(links.distinct(), "graph")
     while True:
         ahead = found.where("open").select("query", F.col("node").alias("a")).join(links.select("a", "b"), "a")
         ahead = ahead.select("query", F.col("b").alias("node")).distinct().join(found, ["query", "node"], "left_anti")
