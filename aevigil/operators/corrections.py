@@ -171,6 +171,12 @@ def correction_reject_summary(requests: DataFrame) -> DataFrame:
     return classified.groupBy("route", outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("requests"))
 
 
+def keep_rejected(validated: DataFrame, path: str) -> DataFrame:
+    """Append rejected requests with their reason codes to the table at ``path``; return the accepted ones."""
+    validated.filter(F.col("status") == "rejected").select("seq", "reason").write.mode("append").parquet(path)
+    return validated.filter(F.col("status") == "accepted")
+
+
 def latest_risk_corrections(validated: DataFrame) -> DataFrame:
     """Accepted risk corrections reduced to the largest seq per drug name."""
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aevigil.operators import corrections, summaries
 from aevigil.plans import corrected_stream
+from aevigil.session import new_work_dir
 from aevigil.sources import tables
 
 
@@ -33,18 +34,27 @@ def correction_reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return corrections.correction_reject_summary(_requests(spark, base_dir))
 
 
-def apply_risk_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch risk table with the latest accepted risk correction per drug applied."""
+def apply_risk_corrections(spark: SparkSession, base_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Batch risk table with the latest accepted risk correction per drug applied.
+
+    Rejected requests are appended with their reasons to the table at
+    ``rejects_path``, by default a new one in the shared folder.
+    """
     state = summaries.drug_risk_scores(tables.reports(spark, base_dir))
-    return corrections.apply_risk_corrections(state, corrections.validate_risk_corrections(_requests(spark, base_dir)))
+    validated = corrections.validate_risk_corrections(_requests(spark, base_dir))
+    accepted = corrections.keep_rejected(validated, rejects_path or new_work_dir(spark, "rejected-corrections"))
+    return corrections.apply_risk_corrections(state, accepted)
+
 
+def apply_temporal_corrections(spark: SparkSession, base_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Batch monthly table with the latest accepted monthly correction per month applied.
 
-def apply_temporal_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch monthly table with the latest accepted monthly correction per month applied."""
+    Rejected requests are kept as by ``apply_risk_corrections``.
+    """
     state = summaries.monthly_counts(tables.reports(spark, base_dir), summaries.BATCH)
-    return corrections.apply_temporal_corrections(
-        state, corrections.validate_temporal_corrections(_requests(spark, base_dir))
-    )
+    validated = corrections.validate_temporal_corrections(_requests(spark, base_dir))
+    accepted = corrections.keep_rejected(validated, rejects_path or new_work_dir(spark, "rejected-corrections"))
+    return corrections.apply_temporal_corrections(state, accepted)
 
 
 def stream_with_corrections(spark: SparkSession, base_dir: str) -> DataFrame:

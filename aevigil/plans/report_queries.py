@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aevigil.operators import quality, summaries, views
+from aevigil.session import new_work_dir
 from aevigil.sources import tables
 
 TOP_K = 10
@@ -218,8 +219,10 @@ def filter_hospital_ci(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quarantined landed rows with the first failing reason."""
-    return quality.report_validation(tables.landed_reports(spark, base_dir))
+    """Write landed rows that fail a check to a new quarantine table, and return it."""
+    path = new_work_dir(spark, "quarantine")
+    quality.quarantine_reports(tables.landed_reports(spark, base_dir), path)
+    return spark.read.parquet(path)
 
 
 def duplicate_reports(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,16 +12,20 @@ quarantined with its reason. All parsing runs in Spark's own CSV parser
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aevigil.schema import REPORT_COLUMNS
 from aevigil.sources.csv_files import score_from_text
+from aevigil.sources.fs import exists
 
 FIELD_COUNT = "field_count"
 BAD_SCORE = "bad_score"
 
+# Types that a scanned text column may turn out to have, in order of preference.
+INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean")
+
 _N = len(REPORT_COLUMNS)
 _FIELDS_SCHEMA = T.StructType([T.StructField(f"f{i}", T.StringType(), True) for i in range(_N)])
 _CSV_OPTIONS = {
@@ -48,15 +52,19 @@ def field_count(text: Column) -> Column:
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1
 
 
+def is_header(text: Column) -> Column:
+    """Whether a line names the twelve report columns in some order."""
+    return F.array_sort(F.split(text, ",")) == F.array_sort(F.array(*[F.lit(c) for c in REPORT_COLUMNS]))
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file: the position of each report column named by its header line, if any.
 
     One row per file whose line 1 names the twelve report columns in some
     order, with ``pos_<column>`` the 0-based field index of that column.
     """
-    first = lines.filter(F.col("line_no") == 1).select("file_name", F.split(F.col("text"), ",").alias("names"))
-    is_header = F.array_sort(F.col("names")) == F.array_sort(F.array(*[F.lit(c) for c in REPORT_COLUMNS]))
-    return first.filter(is_header).select(
+    first = lines.filter((F.col("line_no") == 1) & is_header(F.col("text")))
+    return first.select("file_name", F.split("text", ",").alias("names")).dropDuplicates(["file_name"]).select(
         "file_name",
         *[(F.array_position(F.col("names"), c) - 1).cast("int").alias(f"pos_{c}") for c in REPORT_COLUMNS],
     )
@@ -126,11 +134,21 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return parse_feed_lines(lines).filter(F.col("kind") == "rejected").select("file_name", "line_no", "reason", "line")
 
 
-def ingest_feed(lines: DataFrame, reports_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+def _not_in_table(lines: DataFrame, path: str) -> DataFrame:
+    """The lines of files that the table at ``path`` has no row of."""
+    spark = lines.sparkSession
+    if not exists(spark, path):
+        return lines
+    done = spark.read.schema("file_name string").parquet(path).distinct()
+    return lines.join(done, "file_name", "left_anti")
+
+
+def ingest_feed(lines: DataFrame, reports_path: str, quarantine_path: str) -> None:
     """Append accepted reports to the report table and rejected lines to the quarantine table.
 
-    Both are appended with their file name and landing time so that the
-    report table keeps the landed layout. Returns the two written frames.
+    Both keep the file name, line number and landing time. A file that a table
+    already has rows of is not appended to it again, so a run that failed
+    between the two appends, or was simply repeated, adds no row twice.
     """
     parsed = parse_feed_lines(lines).cache()
     good = parsed.filter(F.col("kind") == "report").select(
@@ -138,9 +156,31 @@ def ingest_feed(lines: DataFrame, reports_path: str, quarantine_path: str) -> tu
         score_from_text(F.col("seriousness_score")).alias("seriousness_score"),
         "file_name",
         "landed_at",
+        "line_no",
     )
     bad = parsed.filter(F.col("kind") == "rejected").select("file_name", "line_no", "reason", "line", "landed_at")
-    good.write.mode("append").parquet(reports_path)
-    bad.write.mode("append").parquet(quarantine_path)
+    for rows, path in ((good, reports_path), (bad, quarantine_path)):
+        _not_in_table(rows, path).write.mode("append").parquet(path)
     parsed.unpersist()
-    return good, bad
+
+
+def infer_types(rows: DataFrame) -> DataFrame:
+    """Give every text column the first inferred type that all its values have; otherwise it stays text."""
+    fits = lambda c, kind: F.every(F.col(c).isNull() | F.col(c).try_cast(kind).isNotNull()) & (F.count(c) > 0)
+    found = rows.agg(*[fits(c, kind).alias(f"{c} {kind}") for c in rows.columns for kind in INFERRED_TYPES]).first()
+    chosen = {c: next((kind for kind in INFERRED_TYPES if found[f"{c} {kind}"]), "string") for c in rows.columns}
+    return rows.select(*[F.col(c).cast(kind).alias(c) for c, kind in chosen.items()])
+
+
+def scan_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the '.csv' files in a folder, bound by each file's own header, with inferred column types.
+
+    Files may order their columns differently. One without a header has them in
+    table order, and its first line is data. Missing fields are null and extra
+    fields are dropped.
+    """
+    lines = spark.read.option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(folder)
+    lines = clean_lines(lines.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line")))
+    # Only a header spells all column names, so it is known without counting lines.
+    lines = lines.withColumn("line_no", F.when(is_header(F.col("text")), 1)).withColumn("landed_at", F.lit(None).cast("timestamp"))
+    return infer_types(parse_feed_lines(lines).filter(F.col("kind").isin("report", "rejected")).select(*REPORT_COLUMNS))

@@ -7,6 +7,7 @@ import pytest
 
 from aevigil.operators import corrections
 from aevigil.plans import correction_queries as cq
+from aevigil.session import new_work_dir
 from tests.brute import parse, validate_risk, validate_temporal
 from tests.conftest import data_root
 
@@ -114,3 +115,17 @@ def test_only_whole_objects_and_their_own_members_count(spark):
     assert {r.seq: r.route for r in corrections.route_corrections(requests).collect()} == {1: "invalid_type", 2: "invalid_type", 3: "risk", 4: "risk"}
     found = {r.seq: (r.reason, r.custom_risk_score) for r in corrections.validate_risk_corrections(requests).collect()}
     assert found == {3: (None, 5.0), 4: ("not_numeric", None)}
+
+
+def test_rejected_requests_are_kept_with_their_reasons(spark):
+    path = new_work_dir(spark, "rejects")
+    base, kept = f"{data_root()}/sf0.01", 0
+    for apply, validate in (
+        (cq.apply_risk_corrections, cq.validate_risk_corrections),
+        (cq.apply_temporal_corrections, cq.validate_temporal_corrections),
+    ):
+        apply(spark, base, f"{path}/{apply.__name__}")
+        want = sorted((r.seq, r.reason) for r in validate(spark, base).collect() if r.status == "rejected")
+        assert sorted(map(tuple, spark.read.parquet(f"{path}/{apply.__name__}").collect())) == want
+        kept += len(want)
+    assert kept > 0
