@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aevigil.llm.components import connected_components, stored
@@ -24,6 +24,11 @@ from aevigil.sources.tables import read_table
 #: Permutations, each with a minimum and a maximum.
 PERMUTATIONS = 90
 
+SIGNED = "id long, n_shingles long, set_key binary, sketch array<long>, bands array<long>"
+
+#: 64-bit words of a set's parity sketch.
+SKETCH_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -57,8 +62,26 @@ def signature_bands(shingles: np.ndarray, band_values: int) -> np.ndarray:
     return hashes.view(np.int64)
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls in each of many bins, one bit a bin.
+
+    A shingle in only one of two sets flips one bit, so two sketches never
+    differ in more bits than their sets differ in shingles.
+    """
+    bins = 64 * SKETCH_WORDS
+    odd = np.bincount((shingles % np.uint64(bins)).astype(np.int64), minlength=bins) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def may_be_alike(like: Likeness) -> Column:
+    """False only for sets a and b that are surely not alike, by their sizes and sketches."""
+    apart = sum((F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SKETCH_WORDS)), F.lit(0))
+    alike_size = 100 * F.least("n_a", "n_b") >= like.percent * F.greatest("n_a", "n_b")
+    return alike_size & ((100 + like.percent) * apart <= (100 - like.percent) * (F.col("n_a") + F.col("n_b")))
+
+
 def signatures(like: Likeness):
-    """A function from (id, text) to each text's set size, a digest of its set, and its bands."""
+    """A function from (id, text) to each text's set size, a digest of its set, its sketch and its bands."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,9 +91,16 @@ def signatures(like: Likeness):
                 keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
                 with np.errstate(over="ignore"):
                     bands = [signature_bands(s, like.band_values) if len(s) else None for s in sets]
+                longs = pa.list_(pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part[0], pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                    ["id", "n_shingles", "set_key", "bands"],
+                    [
+                        part[0],
+                        pa.array(map(len, sets), pa.int64()),
+                        pa.array(keys, pa.binary()),
+                        pa.array(map(parity_sketch, sets), longs),
+                        pa.array(bands, longs),
+                    ],
+                    ["id", "n_shingles", "set_key", "sketch", "bands"],
                 )
 
     return sign
@@ -126,10 +156,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", li
     many classes share, each is first compared with two of them only: the one
     with the most company over all bands, and the smallest. Whatever the links
     found so far have not joined is then compared with all it shares a band
-    with, so no link between components is missed.
+    with, so no link between components is missed. Small sketches of the sets
+    first rule out the pairs that cannot be alike.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = stored(texts.mapInArrow(signatures(like), "id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
+    signed = stored(texts.mapInArrow(signatures(like), SIGNED), "signatures")
     full = signed.where("n_shingles > 0 AND id IS NOT NULL")
     classes = full.groupBy("set_key").agg(F.min("id").alias("class"))
     heads = full.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
@@ -147,13 +178,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", li
     placed = shared.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     split = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
     largest = split.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts"))
-    placed = stored(placed.join(largest.where("parts > 1"), "band").select("band", "id", "n_shingles", "component", "largest"), "apart")
-    # One side is everything outside the band's largest component; sets of too different size cannot be alike.
-    left = placed.where("component <> largest").select("band", "id", "n_shingles", "component").toDF("band", "a", "n_a", "c_a")
-    right = placed.toDF("band", "b", "n_b", "c_b", "largest")
+    placed = placed.join(largest.where("parts > 1"), "band").join(heads.select("id", "sketch"), "id")
+    placed = stored(placed.select("band", "id", "n_shingles", "component", "sketch", "largest"), "apart")
+    # One side is everything outside the band's largest component.
+    left = placed.where("component <> largest").drop("largest").toDF("band", "a", "n_a", "c_a", "sketch_a")
+    right = placed.toDF("band", "b", "n_b", "c_b", "sketch_b", "largest")
     ordered = (F.col("c_b") == F.col("largest")) | (F.col("a") < F.col("b"))
-    alike_size = 100 * F.least("n_a", "n_b") >= like.percent * F.greatest("n_a", "n_b")
-    rest = left.join(right, (left["band"] == right["band"]) & (F.col("c_a") != F.col("c_b")) & ordered & alike_size)
+    rest = left.join(right, (left["band"] == right["band"]) & (F.col("c_a") != F.col("c_b")) & ordered & may_be_alike(like))
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(stars.distinct(), ["a", "b"], "left_anti")
     more = confirmed(rest, texts, like)
 

@@ -95,6 +95,15 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert {r.id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), part[i]) for i in range(len(texts))}
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(8)
+    for size in (0, 1, 40, 5000):
+        a = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        b = np.unique(np.concatenate([a[size // 5 :], rng.integers(0, 2**63, size // 7, dtype=np.uint64)]))
+        bits = (near_dedup.parity_sketch(a) ^ near_dedup.parity_sketch(b)).view(np.uint8)
+        assert np.unpackbits(bits).sum() <= len(np.setxor1d(a, b))
+
+
 def test_mixing_meets_targets(spark):
     assert mixing.capped_targets({"a": 100, "b": 100, "c": 100}, {"a": 3, "b": 1, "c": 2}, 1.5, 2) == {"a": 200, "b": pytest.approx(250 / 3), "c": pytest.approx(500 / 3)}
     used = mixing.route({("a",): 10, ("a", "b"): 10}, {"a": 12, "b": 10}, 2)
