@@ -30,7 +30,9 @@ def write_tables(store: SummaryStore, tables: dict[str, DataFrame]) -> dict[str,
     """Write every table under a fresh path, running the writes concurrently."""
     with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, max(1, len(tables)))) as pool:
         futures = {name: pool.submit(store.write_table, df, name) for name, df in tables.items()}
-        return {name: f.result() for name, f in futures.items()}
+    if any(f.exception() for f in futures.values()):
+        store.discard(f.result() for f in futures.values() if not f.exception())
+    return {name: f.result() for name, f in futures.items()}
 
 
 def publish_summaries(spark: SparkSession, reports: DataFrame, store: SummaryStore, variant: str = "batch") -> Commit:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aevigil.operators import quality, summaries, views
+from aevigil.operators import cases, quality, summaries, views
 from aevigil.session import new_work_dir
 from aevigil.sources import tables
 
@@ -248,3 +248,16 @@ def unknown_drugs(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_report_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landing month, how many reports arrive late and how late."""
     return quality.late_report_profile(_reports(spark, base_dir))
+
+
+# -- cases -------------------------------------------------------------------------
+
+
+def current_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean case table: every report in its newest version, with uniform names."""
+    return cases.current_cases(_reports(spark, base_dir), tables.drug_catalog(spark, base_dir))
+
+
+def disproportionality_signals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drug and event pairs with their reporting ratios, and whether they are a safety signal."""
+    return cases.disproportionality_signals(current_cases(spark, base_dir))

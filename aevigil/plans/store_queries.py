@@ -6,15 +6,25 @@ folder; the returned DataFrame reads the committed snapshot there.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aevigil.functions.dates import utc_month
+from aevigil.operators.reconcile import disagreements
+from aevigil.operators.summaries import STREAM
 from aevigil.plans import publish
 from aevigil.plans.intake import apply_correction_requests
-from aevigil.schema import BATCH_SUMMARIES
+from aevigil.schema import BATCH_SUMMARIES, LONG_SCHEMA
 from aevigil.session import new_work_dir
-from aevigil.sources import tables
+from aevigil.sources import feed, tables
 from aevigil.sources.store import SummaryStore
+from aevigil.streaming.summary_stream import SummaryStreamJob
+
+#: Versions that the monthly load keeps readable.
+MONTHLY_VERSIONS = 3
 
 
 def published_store(spark: SparkSession, base_dir: str, purpose: str) -> SummaryStore:
@@ -65,3 +75,43 @@ def correction_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     store = published_store(spark, base_dir, "intake")
     commit = apply_correction_requests(store, tables.correction_requests(spark, base_dir))
     return publish.snapshot_long(store, commit, ["drug_risk_scores", "temporal_analysis"], BATCH_SUMMARIES)
+
+
+def two_feed_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Take in the second feed, publish the batch summaries over both feeds, return them in long form."""
+    work = new_work_dir(spark, "two-feeds")
+    feed.ingest_feed(tables.feed_lines(spark, base_dir), f"{work}/reports", f"{work}/quarantine")
+    landed = tables.reports(spark, base_dir).drop("file_name", "landed_at")
+    both = landed.unionByName(spark.read.parquet(f"{work}/reports").select(*landed.columns))
+    store = SummaryStore(spark, f"{work}/store")
+    publish.publish_summaries(spark, both, store)
+    return publish.snapshot_long(store, layout=BATCH_SUMMARIES)
+
+
+def batch_stream_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every summary value on which the batch and the streaming definitions disagree over the same reports."""
+    store = published_store(spark, base_dir, "reconcile-batch")
+    streamed = SummaryStore(spark, new_work_dir(spark, "reconcile-stream"))
+    publish.publish_summaries(spark, tables.reports(spark, base_dir), streamed, STREAM)
+    return disagreements(*(publish.snapshot_long(s, layout=BATCH_SUMMARIES) for s in (store, streamed)))
+
+
+def load_by_month(store: SummaryStore, reports: DataFrame) -> list[str]:
+    """Fold reports into the cumulative summaries, one version for each UTC month of landing; return the months."""
+    months = sorted(r[0] for r in reports.select(utc_month("landed_at")).distinct().collect())
+    load = SummaryStreamJob(store, "monthly load")
+    for number, month in enumerate(months):
+        start = dt.datetime.strptime(month, "%Y-%m").replace(tzinfo=dt.timezone.utc)
+        end = (start + dt.timedelta(days=31)).replace(day=1)
+        load(reports.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end))), number)
+    return months
+
+
+def snapshot_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the reports month by month and return every version of the summaries that is still kept."""
+    store = SummaryStore(spark, new_work_dir(spark, "retention"), keep_versions=MONTHLY_VERSIONS)
+    months = load_by_month(store, tables.reports(spark, base_dir))
+    kept = [(months[v.batches["monthly load"]], publish.snapshot_long(store, v)) for v in store.versions()]
+    parts = [rows.select(F.lit(month).alias("landing_month"), "*") for month, rows in kept]
+    nothing = spark.createDataFrame([], LONG_SCHEMA).select(F.lit("").alias("landing_month"), "*")
+    return reduce(DataFrame.unionByName, parts, nothing)
