@@ -189,7 +189,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", li
     more = confirmed(rest, texts, like)
 
     found = connected_components(links.union(more)).withColumnRenamed("id", "class")
-    by_set = classes.join(found, "class", "left").select("set_key", F.coalesce("component", "class").alias("component_id"))
+    # Stored apart from the final join, which can then split a set that very many copies share.
+    by_set = stored(classes.join(found, "class", "left").select("set_key", F.coalesce("component", "class").alias("component_id")), "sets")
     alone = signed.where("n_shingles = 0 OR id IS NULL").select("id", "n_shingles", F.col("id").alias("component_id"))
     return full.join(by_set, "set_key").select("id", "n_shingles", "component_id").union(alone)
 
