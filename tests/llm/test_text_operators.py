@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
 import numpy as np
@@ -74,6 +75,23 @@ def test_repeated_passages_go_but_the_first(spark):
     assert found == {0: texts[0], 1: own[2], 2: own[3], 3: own[0], 4: None, 5: ""}
 
 
+def test_passages_of_short_lines_go_in_any_surroundings(spark):
+    line, texts, left = (sentence(seed, 13) for seed in itertools.count(1000)), [], []
+    for size in range(2, 9):
+        passage = [next(line) for _ in range(size)]
+        for copy in range(4):
+            before, after = ([next(line) for _ in range(1 + (copy + k) % 3)] for k in range(2))
+            texts.append("\n".join([*before, *passage, *after]))
+            left.append("\n".join([*before, *after]) if copy else texts[-1])
+    twice = [next(line) for _ in range(4)]
+    texts.append("\n".join(twice * 2 + texts[0].split("\n")[:1]))
+    left.append("\n".join(twice + texts[0].split("\n")[:1]))
+    texts.append("\n".join([next(line)] * 5))
+    left.append("\n".join(texts[-1].split("\n")[:2]))
+    rows = spark.createDataFrame([(i, t, None, "s") for i, t in enumerate(texts)], DOCS)
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_chunks(rows).collect()} == dict(enumerate(left))
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng, texts = np.random.default_rng(5), []
     for base in range(6):
