@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by largest inner product over an NN-descent graph.
 
 Every distinct vector is a node. The graph starts from neighbours within
-blocks of nodes near the same pivot, and is then improved by joins: the
+cells of nodes near the same pivot, and is then improved by joins: the
 neighbours of a node are introduced to each other, and each keeps the nearest
 it has met, until hardly anything changes. A query walks the graph greedily:
 it looks at the neighbours of its nearest finds until they bring nothing new.
@@ -20,15 +20,18 @@ from pyspark.sql import functions as F
 from aevigil.llm.components import stored
 from aevigil.sources.tables import read_table
 
-#: Neighbours of a node in the graph, and finds that a query keeps while it walks.
+#: Neighbours of a node in the graph, and finds that a query keeps while it walks for each neighbour asked for.
 DEGREE = 60
-BEAM = 40
-#: Pivots are a sample; every node goes to the blocks of its nearest PIVOTS_EACH.
+BEAM = 6
+#: Pivots are a sample; every node goes to the cells of its nearest PIVOTS_EACH.
 PIVOTS = 256
 PIVOTS_EACH = 8
+#: Nodes compared with each other at the start. A cell with more is split by pivots of its own.
 BLOCK = 2048
+#: A cell of which one part keeps more than this share is too dense for pivots, and is split at random.
+DENSE = 0.9
 #: The graph is done when fewer than this share of its links are new.
-SETTLED = 0.1
+SETTLED = 0.01
 FILTER_BITS = 512
 
 
@@ -77,16 +80,57 @@ def best_links(pairs: DataFrame, *flags: str) -> DataFrame:
     return nearest_rows(once, "a", [F.desc("score"), F.col("b")], DEGREE)
 
 
-def first_links(nodes: DataFrame) -> DataFrame:
-    """Links (a, b, score) of each node to its nearest within its blocks."""
-    pivots = as_matrix(pa.array([bytes(r.vec) for r in nodes.orderBy(F.xxhash64("node")).limit(PIVOTS).collect()], pa.binary()))
+def directions(packed: list[bytes]) -> np.ndarray:
+    """Packed vectors at length one, one per column of the result."""
+    x = as_matrix(pa.array(packed, pa.binary()))
+    return (x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-30)).T
+
+
+def in_cells(nodes: DataFrame) -> DataFrame:
+    """Each node in its cells of near nodes: columns cell, node, vec and size, the cell's number of nodes.
+
+    Cells are split by pivots of their own until each has BLOCK nodes at most
+    or is too dense, so there are more cells the more nodes there are.
+    """
+    pivots = directions([bytes(r.vec) for r in nodes.orderBy(F.xxhash64("node")).limit(PIVOTS).collect()])
+    splits: dict[int, tuple[int, np.ndarray]] = {}  # of a split cell, its first part and the pivots
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = np.argsort(-(as_matrix(batch["vec"]) @ pivots.T), 1)[:, :PIVOTS_EACH]
-            for k in range(near.shape[1]):
-                yield pa.RecordBatch.from_arrays([near[:, k].astype(np.int32), *batch.columns], ["pivot", "node", "vec"])
+            x = as_matrix(batch["vec"])
+            near = np.argsort(-(x @ pivots), 1)[:, :PIVOTS_EACH]
+            for cells in near.T.astype(np.int64):
+                todo = np.arange(len(cells))
+                while len(todo := todo[np.isin(cells[todo], list(splits))]):
+                    order = todo[np.argsort(cells[todo], kind="stable")]
+                    for rows in np.split(order, np.flatnonzero(np.diff(cells[order])) + 1):
+                        first, own = splits[int(cells[rows[0]])]
+                        cells[rows] = first + (x[rows] @ own).argmax(1)
+                yield pa.RecordBatch.from_arrays([pa.array(cells), *batch.columns], ["cell", "node", "vec"])
+
+    parent_size, next_cell = {}, pivots.shape[1]
+    while True:
+        placed = nodes.mapInArrow(place, "cell long, node long, vec binary")
+        sizes = placed.groupBy("cell").agg(F.count("*").alias("size"))
+        large = {r.cell: r.size for r in sizes.where(F.col("size") > BLOCK).collect()}
+        large = {cell: size for cell, size in large.items() if size <= DENSE * parent_size.get(cell, np.inf)}
+        if not large:
+            return placed.join(F.broadcast(sizes), "cell")
+        shares = nodes.sparkSession.createDataFrame([(c, min(PIVOTS, 2 * n / BLOCK + 2) / n) for c, n in large.items()], "cell long, share double")
+        draw = F.pmod(F.xxhash64("node", "cell"), F.lit(1 << 40)) / float(1 << 40)
+        drawn: dict[int, list[bytes]] = {cell: [] for cell in large}
+        for r in placed.join(F.broadcast(shares), "cell").where(draw < F.col("share")).select("cell", "node", "vec").orderBy("node").collect():
+            drawn[r.cell].append(bytes(r.vec))
+        for cell, vectors in drawn.items():
+            parts = range(next_cell, next_cell + len(vectors))
+            parent_size |= dict.fromkeys(parts or [cell], large[cell])
+            if parts:
+                splits[cell] = next_cell, directions(vectors)
+                next_cell = parts.stop
 
+
+def first_links(nodes: DataFrame) -> DataFrame:
+    """Links (a, b, score) of each node to its nearest within its cells."""
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         ids, x = rows["node"].to_numpy(), as_matrix(pa.array(rows["vec"], pa.binary()))
         scores = x @ x.T
@@ -95,10 +139,8 @@ def first_links(nodes: DataFrame) -> DataFrame:
         best = np.argpartition(-scores, max(n - 1, 0), 1)[:, :n]
         return pd.DataFrame({"a": np.repeat(ids, n), "b": ids[best].ravel(), "score": np.take_along_axis(scores, best, 1).ravel()})
 
-    placed = nodes.mapInArrow(place, "pivot int, node long, vec binary")
-    sizes = placed.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))  # a row for each pivot
-    placed = placed.join(F.broadcast(sizes), "pivot").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    links = placed.groupBy("pivot", "block").applyInPandas(link, "a long, b long, score float")
+    placed = in_cells(nodes).withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / BLOCK)))
+    links = placed.drop("size").groupBy("cell", "block").applyInPandas(link, "a long, b long, score float")
     return best_links(links)
 
 
@@ -156,8 +198,8 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
             return links
 
 
-def walk(queries: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The nearest nodes that each query finds: columns query and node. ``queries`` has columns query, start and vec."""
+def walk(queries: DataFrame, links: DataFrame, nodes: DataFrame, beam: int) -> DataFrame:
+    """The ``beam`` nearest nodes that each query finds: columns query and node. ``queries`` has columns query, start and vec."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,7 +217,7 @@ def walk(queries: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFrame:
         ahead = found.where("open").select("query", F.col("node").alias("a")).join(links.select("a", "b"), "a")
         ahead = ahead.select("query", F.col("b").alias("node")).distinct().join(found, ["query", "node"], "left_anti")
         merged = found.withColumn("open", F.lit(False)).union(scored(ahead).withColumn("open", F.lit(True)))
-        found = stored(nearest_rows(merged, "query", [F.desc("score"), F.col("node")], BEAM), "walk")
+        found = stored(nearest_rows(merged, "query", [F.desc("score"), F.col("node")], beam), "walk")
         if found.where("open").isEmpty():
             return found.select("query", "node")
 
@@ -197,7 +239,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, n: int = 20) -> Dat
     links = neighbour_graph(nodes)
     starts = rows.where("is_query").select(F.col("node").alias("query")).distinct()
     starts = starts.join(nodes.withColumnRenamed("node", "query"), "query").withColumn("start", F.col("query"))
-    found = walk(starts, links, nodes)
+    found = walk(starts, links, nodes, BEAM * (n + 1))
     # A query may be among the members of a node, so one more than n is kept of each.
     members = nearest_rows(rows.select("node", "vec_id"), "node", [F.col("vec_id")], n + 1)
     original = rows.where("vec_id = node").select("node", "embedding")

@@ -163,3 +163,23 @@ def test_neighbours_are_mostly_the_true_ones(spark):
     true = {q: [i for i in np.lexsort((np.arange(600), -np.round(x.astype(float) @ x[q].astype(float), 9))) if i != q][:10] for q in range(0, 600, 20)}
     assert set(got) == set(true) and all(len(v) == 10 for v in got.values())
     assert np.mean([len(set(got[q]) & set(true[q])) / 10 for q in true]) >= 0.9
+
+
+def test_first_links_stay_near_however_many_nodes(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "PIVOTS", 8)
+    monkeypatch.setattr(vector_search, "PIVOTS_EACH", 2)
+    monkeypatch.setattr(vector_search, "BLOCK", 64)
+    rng = np.random.default_rng(9)
+    x = np.repeat(rng.normal(size=(200, 16)), 20, 0) + 0.2 * rng.normal(size=(4000, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    nodes = spark.createDataFrame([(i, vector_search.packed_vector(v)) for i, v in enumerate(x)], "node long, vec binary")
+    links = {(r.a, r.b) for r in vector_search.first_links(nodes).collect()}
+    scores = x @ x.T - 2 * np.eye(len(x))
+    true = np.argsort(-scores, 1)[:, :10]
+    assert np.mean([(a, b) in links for a in range(len(x)) for b in true[a]]) > 0.6
+
+
+def test_more_neighbours_than_links(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(7).normal(size=(400, 8)))]
+    found = vector_search.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, 150)
+    assert found.count() == 150
