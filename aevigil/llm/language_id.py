@@ -171,15 +171,17 @@ def labelled_sample(docs: DataFrame, text: str, language: str, per_language: int
 
 
 def tag_languages(docs: DataFrame, text: str, tagger: Tagger) -> DataFrame:
-    """Add lang_pred and score, the mean probability of the text's words for that language.
+    """Add lang_pred, score, the mean probability of the text's words for that language, and certainty.
 
-    A text that is null or has no letter is 'und' with score 0. Columns of the
-    input named lang_pred or score are replaced.
+    The certainty is the mean over the words of the probability of each word's
+    own best language, which is high also where a text switches languages. A
+    text that is null or has no letter is 'und' with score and certainty 0.
+    Columns of the input that have one of these names are replaced.
     """
-    kept = docs.drop("lang_pred", "score")
+    kept = docs.drop("lang_pred", "score", "certainty")
     names = np.array([*tagger.languages, UNDETERMINED], object)
 
-    def guessed(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def guessed(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         scores, firsts = [], [np.zeros(1, np.int64)]
         for a, b in text_blocks(column, 1 << 20):
             features, first, texts = word_features(column[a:b])
@@ -187,23 +189,24 @@ def tag_languages(docs: DataFrame, text: str, tagger: Tagger) -> DataFrame:
                 scores.append(np.add.reduceat(tagger.weights[features], first[:-1]))
             firsts.append(texts[1:] + firsts[-1][-1])
         first = np.concatenate(firsts)
-        best, score = np.full(len(column), len(names) - 1), np.zeros(len(column))
+        best, score, certainty = np.full(len(column), len(names) - 1), np.zeros(len(column)), np.zeros(len(column))
         full = np.flatnonzero(np.diff(first))
         if scores and len(full):
             found = marginals(np.concatenate(scores), np.append(first[full], first[-1]), tagger.transitions)
             mean = np.add.reduceat(found, first[full]) / np.diff(first)[full, None]
             best[full], score[full] = mean.argmax(1), np.minimum(mean.max(1), 1.0)
-        return names[best], score
+            certainty[full] = np.add.reduceat(found.max(1), first[full]) / np.diff(first)[full]
+        return names[best], score, certainty
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for series in batches:
             column = pa.array(series, pa.string())
             parts = [guessed(column[a:b]) for a, b in text_blocks(column, 1 << 22)]
-            languages, scores = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else ([], [])
-            yield pd.DataFrame({"lang_pred": languages, "score": scores})
+            languages, scores, certainties = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else ([], [], [])
+            yield pd.DataFrame({"lang_pred": languages, "score": scores, "certainty": certainties})
 
-    guess = F.pandas_udf(predict, "lang_pred string, score double")
-    return kept.withColumn("_guess", guess(F.col(text))).select(*kept.columns, "_guess.lang_pred", "_guess.score")
+    guess = F.pandas_udf(predict, "lang_pred string, score double, certainty double")
+    return kept.withColumn("_guess", guess(F.col(text))).select(*kept.columns, "_guess.lang_pred", "_guess.score", "_guess.certainty")
 
 
 def held_out(key: str) -> Column:

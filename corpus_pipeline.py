@@ -20,11 +20,24 @@ from aevigil.llm.near_dedup import near_duplicates
 from aevigil.llm.token_queries import RANK_FILE
 from aevigil.sources.tables import read_table
 
+#: How far the certainty of a document's languages must lie above chance, on the way from chance to 1.
+ABOVE_CHANCE = 0.2
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a letter."""
-    tagged = tag_languages(docs, "text", document_tagger(docs))
-    return tagged.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    """Drop documents without a letter, and those in none of the languages that the table's labels teach.
+
+    A document is in none of them if its words are hardly more likely to be in
+    their best language than in any other. Without labels there is nothing to
+    learn from, and every document with a letter stays.
+    """
+    tagger = document_tagger(docs)
+    if not tagger.weights.any():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    chance = 1 / len(tagger.languages)
+    tagged = tag_languages(docs, "text", tagger)
+    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("certainty") >= chance + ABOVE_CHANCE * (1 - chance))
+    return tagged.where(known).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from aevigil.llm import byte_bpe, chat_format, fingerprints, language_id, line_dedup, mixing, near_dedup, sharding, text_scores, vector_search
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -144,6 +145,17 @@ def test_languages_are_told_apart_also_within_a_text(spark):
     assert [found[i][0] for i in range(4)] == ["x", "y", "und", "und"] and found[0][1] > 0.9 and found[3][1] == 0
 
 
+def test_language_stage_drops_only_texts_in_no_known_language(spark):
+    words = {"x": ["tion", "ing", "the"], "y": ["ungen", "ß", "der"]}
+    make = lambda k, i: " ".join(np.random.default_rng(i).choice(words[k], 30))
+    rows = [(i, make("xy"[i % 2], i), "xy"[i % 2], None) for i in range(80)]
+    rows += [(100, f"{make('x', 90)} {make('y', 91)}", None, None), (101, "12 !", None, None), (102, None, None, None), (103, "Это русский текст без меток", None, None)]
+    kept = lambda docs: {r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, "").collect()}
+    docs = spark.createDataFrame(rows, DOCS)
+    assert kept(docs) == {*range(80), 100}
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == {*range(80), 100, 103}
+
+
 def test_scores_prefer_texts_like_those_learned(spark):
     rows = [(i, sentence(i % 7, 80), None, None) for i in range(40)] + [(100, "zq xv " * 40, None, None), (101, None, None, None)]
     found = {r.id: r for r in text_scores.score_texts(spark.createDataFrame(rows, DOCS), "doc_id", "text", F.col("doc_id") < 30).collect()}
