@@ -83,6 +83,10 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def containment(a: Column, b: Column) -> Column:
-    """Estimated share of a's shingles that b has too, 0 to 1; 1 for an a without shingles."""
+    """Estimated share of a's shingles that b has too, 0 to 1; 1 for an a without shingles.
+
+    Null, for unknown, if none of a's hashes lies below the stricter threshold
+    of the two, as happens with a short text against a long one.
+    """
     share = _compared(a, b, lambda both, in_a, in_b: F.try_divide(both, in_a))
-    return F.when(F.size(a["hashes"]) == 0, 1.0).otherwise(F.coalesce(share, F.lit(0.0)))
+    return F.when(F.size(a["hashes"]) == 0, 1.0).otherwise(share)

@@ -45,6 +45,15 @@ def test_fingerprints_estimate_likeness(spark):
     assert found[2][0] < 0.05 and found[3][0] == 1 and found[4][0] == 1
 
 
+def test_short_texts_held_in_long_ones_are_never_held_absent(spark):
+    long = sentence(5, 4000)
+    words = long.split()
+    rows = [(" ".join(words[i : i + 14]), long) for i in range(0, 1400, 14)]
+    a, b = (fingerprints.fingerprint(F.col(c)) for c in "ab")
+    found = [r[0] for r in spark.createDataFrame(rows, "a string, b string").select(fingerprints.containment(a, b)).collect()]
+    assert set(found) == {1, None} and found.count(1) > 50
+
+
 def test_tokens_equal_the_library_and_decode(spark, ranks):
     texts = [None, "", "It's  we'll\n\n 12 x", "a" * 5000, "\t 日本 é\u0085 😀 '' 's", sentence(3, 50)]
     rows = spark.createDataFrame(list(enumerate(texts)), "k int, t string")
