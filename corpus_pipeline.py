@@ -53,9 +53,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring sources to their target weights; a document taken twice is there twice."""
-    taken = mixed_documents(docs).where("copies > 0").select("doc_id", "copies")
-    rows = docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
+    """Bring sources to their target weights; a document taken twice is there twice.
+
+    Rows that share a doc_id, null included, are taken equally often.
+    """
+    taken = mixed_documents(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies").dropDuplicates(["_id"])
+    rows = docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"])).withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
     return rows.select(*docs.columns)
 
 

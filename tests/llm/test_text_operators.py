@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import itertools
 import os
 
@@ -145,6 +146,13 @@ def test_mixing_meets_targets(spark):
     assert all(abs(t - target) <= 40 for target, t in taken.items())
 
 
+def test_mixed_rows_keep_null_and_repeated_ids(spark):
+    rows = [(None if i < 3 else i // 2, sentence(i, 20), None, "s") for i in range(40)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    times = collections.Counter(r.text for r in mixed)
+    assert set(times) == {text for _, text, _, _ in rows} and set(times.values()) <= {1, 2}
+
+
 def test_languages_are_told_apart_also_within_a_text(spark):
     words = {"x": ["tion", "ing", "the"], "y": ["ungen", "ß", "der"]}
     make = lambda k, i: " ".join(np.random.default_rng(i).choice(words[k], 30))
