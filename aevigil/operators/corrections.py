@@ -38,22 +38,38 @@ NOT_INTEGER = "not_integer"
 # A JSON object and nothing else, with white space around it at most.
 _OBJECT_SHAPE = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
 _STRICT_JSON = {"allowSingleQuotes": "false"}
-# An object or array without another one inside, after the outer object's brace.
-_INNERMOST = r"(?s)(?<=.)[ \t\r\n]*(?:\{[^{}\[\]]*\}|\[[^{}\[\]]*\])(?=.*\})"
-_NESTING = 8
+# The parts of a JSON text: strings, numbers, words and punctuation.
+_JSON_PARTS = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+-]*|[A-Za-z]+|[{}\[\],]'
 
 
-def _number_literal(member: str) -> Column:
-    """The literal text of ``member`` when its value is a bare JSON number, else ''.
+def _number_literals(payload: Column) -> Column:
+    """For each member, the literal text of its last value if that is a bare JSON number, else ''.
 
     Spark's JSON reader re-renders numbers it reads as text (1e1 becomes 10.0,
-    10000000.0 becomes 1.0E7), so the literal is taken from the payload itself,
-    after objects and arrays nested in it are blanked from the inside out.
+    10000000.0 becomes 1.0E7), so the literal is taken from the payload itself.
+    One pass over its parts keeps the depth and the current member's name;
+    only values directly in the outer object count, however deep others lie.
     """
-    own = F.col("payload")
-    for _ in range(_NESTING):
-        own = F.regexp_replace(own, _INNERMOST, "null")
-    return F.regexp_extract(own, f'"{member}"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?[0-9][0-9.eE+-]*)', 1)
+
+    def step(seen: Column, part: Column) -> Column:
+        depth, name = seen["depth"], seen["name"]
+        first = F.substring(part, 1, 1)
+        text = first == '"'
+        own = (depth == 1) & (text | first.rlike("[-0-9A-Za-z]"))
+        ends = part.isin("{", "}", "[", "]", ",")
+
+        def literal(member: str) -> Column:
+            value = F.when(first.rlike("[-0-9]"), part).otherwise("")
+            return F.when(own & (name == f'"{member}"'), value).otherwise(seen[member]).alias(member)
+
+        return F.struct(
+            (depth + part.isin("{", "[").cast("int") - part.isin("}", "]").cast("int")).alias("depth"),
+            F.when(ends & (depth <= 1), "").when(own & text & (name == ""), part).otherwise(name).alias("name"),
+            *[literal(m) for m in PAYLOAD_FIELDS],
+        )
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("name"), *[F.lit("").alias(m) for m in PAYLOAD_FIELDS])
+    return F.aggregate(F.regexp_extract_all(payload, F.lit(_JSON_PARTS), F.lit(0)), start, step)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -70,15 +86,12 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     route = F.when(is_object & kind.isin(*ROUTES), kind).otherwise(F.lit(INVALID_TYPE))
 
     def member(f: str) -> Column:
-        literal = _number_literal(f)
-        value = parsed.getField(f)
+        literal = F.col("_literals")[f]
+        value = F.col("_parsed")[f]
         return F.when(value.isNotNull() & (literal != ""), literal).otherwise(value)
 
-    return requests.select(
-        "*",
-        route.alias("route"),
-        *[member(f).alias(f"_{f}") for f in PAYLOAD_FIELDS if f != "type"],
-    )
+    read = requests.select("*", route.alias("route"), parsed.alias("_parsed"), _number_literals(F.col("payload")).alias("_literals"))
+    return read.select(*requests.columns, "route", *[member(f).alias(f"_{f}") for f in PAYLOAD_FIELDS if f != "type"])
 
 
 def route_corrections(requests: DataFrame) -> DataFrame:
@@ -148,6 +161,18 @@ def validate_temporal_corrections(requests: DataFrame) -> DataFrame:
     return _temporal_checks(parsed).drop("received_at")
 
 
+def accepted_risk_corrections(requests: DataFrame) -> DataFrame:
+    """Accepted risk corrections with their receipt: (seq, received_at, drug_name, custom_risk_score)."""
+    checked = _risk_checks(parse_requests(requests).filter(F.col("route") == "risk"))
+    return checked.filter(F.col("status") == "accepted").drop("status", "reason")
+
+
+def accepted_temporal_corrections(requests: DataFrame) -> DataFrame:
+    """Accepted monthly corrections with their receipt: (seq, received_at, report_month, total_reports, severe_reports)."""
+    checked = _temporal_checks(parse_requests(requests).filter(F.col("route") == "temporal"))
+    return checked.filter(F.col("status") == "accepted").drop("status", "reason")
+
+
 def classify_requests(requests: DataFrame) -> DataFrame:
     """Every request with its route and outcome ('accepted' or a reason code).
 

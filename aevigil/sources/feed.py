@@ -25,6 +25,9 @@ BAD_SCORE = "bad_score"
 
 # Types that a scanned text column may turn out to have, in order of preference.
 INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean")
+# Casts also take a date with a time after it for a date, and a date alone for a timestamp.
+_DATE_SHAPE = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\s*$"
+_WHOLE_VALUE = {"date": lambda text: text.rlike(_DATE_SHAPE), "timestamp": lambda text: ~text.rlike(_DATE_SHAPE)}
 
 _N = len(REPORT_COLUMNS)
 _FIELDS_SCHEMA = T.StructType([T.StructField(f"f{i}", T.StringType(), True) for i in range(_N)])
@@ -165,8 +168,15 @@ def ingest_feed(lines: DataFrame, reports_path: str, quarantine_path: str) -> No
 
 
 def infer_types(rows: DataFrame) -> DataFrame:
-    """Give every text column the first inferred type that all its values have; otherwise it stays text."""
-    fits = lambda c, kind: F.every(F.col(c).isNull() | F.col(c).try_cast(kind).isNotNull()) & (F.count(c) > 0)
+    """Give every text column the first inferred type that all its values have; otherwise it stays text.
+
+    A column that mixes dates with timestamps stays text, as either type would change some of its values.
+    """
+
+    def fits(c: str, kind: str) -> Column:
+        whole = _WHOLE_VALUE.get(kind, lambda text: F.lit(True))(F.col(c))
+        return F.every(F.col(c).isNull() | (whole & F.col(c).try_cast(kind).isNotNull())) & (F.count(c) > 0)
+
     found = rows.agg(*[fits(c, kind).alias(f"{c} {kind}") for c in rows.columns for kind in INFERRED_TYPES]).first()
     chosen = {c: next((kind for kind in INFERRED_TYPES if found[f"{c} {kind}"]), "string") for c in rows.columns}
     return rows.select(*[F.col(c).cast(kind).alias(c) for c, kind in chosen.items()])

@@ -36,18 +36,28 @@ REQUESTS = [
 ]
 
 
+# Requests made up for the tests that hold other members' names in nested values and texts.
+NESTED = [
+    (21, '{"note":' + '{"a":[' * 12 + '{"custom_risk_score":1}' + "]}" * 12 + ',"type":"risk","drug_name":"Deep","custom_risk_score":5}'),
+    (22, '{"note":{"custom_risk_score":1e1},"type":"risk","drug_name":"Text \\"custom_risk_score\\":7","custom_risk_score":10000000.0}'),
+    (23, '{"type":"risk","drug_name":"Twice","custom_risk_score":3,"custom_risk_score":"4"}'),
+]
+
+
 @pytest.fixture(scope="module")
 def requests_df(spark):
     return spark.createDataFrame(REQUESTS, "seq long, payload string")
 
 
-def test_routes_and_reasons_match_plain_python(requests_df):
+@pytest.mark.parametrize("requests", [REQUESTS, NESTED])
+def test_routes_and_reasons_match_plain_python(spark, requests):
+    requests_df = spark.createDataFrame(requests, "seq long, payload string")
     routes = {r.seq: r.route for r in corrections.route_corrections(requests_df).collect()}
-    assert routes == {s: parse(p)[0] for s, p in REQUESTS}
+    assert routes == {s: parse(p)[0] for s, p in requests}
     risk = {r.seq: tuple(r)[1:] for r in corrections.validate_risk_corrections(requests_df).collect()}
-    assert risk == {s: validate_risk(parse(p)[1]) for s, p in REQUESTS if parse(p)[0] == "risk"}
+    assert risk == {s: validate_risk(parse(p)[1]) for s, p in requests if parse(p)[0] == "risk"}
     temporal = {r.seq: tuple(r)[1:] for r in corrections.validate_temporal_corrections(requests_df).collect()}
-    assert temporal == {s: validate_temporal(parse(p)[1]) for s, p in REQUESTS if parse(p)[0] == "temporal"}
+    assert temporal == {s: validate_temporal(parse(p)[1]) for s, p in requests if parse(p)[0] == "temporal"}
 
 
 def test_fixture_outcomes(requests_df):
