@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aevigil.operators import corrections, summaries
-from aevigil.plans import corrected_stream
+from aevigil.plans.publish import snapshot_long
+from aevigil.schema import STREAM_SUMMARIES
 from aevigil.session import new_work_dir
 from aevigil.sources import tables
+from aevigil.sources.store import SummaryStore
+from aevigil.streaming.ordered_summaries import EventLog, OrderedSummaries
+
+UTC = dt.timezone.utc
+#: The time up to which the batch job republishes the summaries.
+REPUBLISHED_UNTIL = dt.datetime(2025, 7, 1, tzinfo=UTC)
 
 
 def _requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,6 +66,28 @@ def apply_temporal_corrections(spark: SparkSession, base_dir: str, rejects_path:
     return corrections.apply_temporal_corrections(state, accepted)
 
 
+def ordered_summaries(spark: SparkSession, base_dir: str, purpose: str) -> OrderedSummaries:
+    """An empty store and the log of landed reports and correction requests that is to fill it."""
+    log = EventLog(tables.reports(spark, base_dir), _requests(spark, base_dir))
+    return OrderedSummaries(SummaryStore(spark, new_work_dir(spark, purpose)), log)
+
+
 def stream_with_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming risk and monthly tables with corrections applied in time order."""
-    return corrected_stream.stream_with_corrections(tables.reports(spark, base_dir), _requests(spark, base_dir))
+    summaries_in_order = ordered_summaries(spark, base_dir, "corrected-stream")
+    summaries_in_order.advance(REPUBLISHED_UNTIL)
+    summaries_in_order.advance()
+    return snapshot_long(summaries_in_order.store, names=["drug_risk_scores", "temporal_analysis"], layout=STREAM_SUMMARIES)
+
+
+def republish_under_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The seven summaries after a batch run replaced their history while files and corrections kept arriving.
+
+    The stream is half a year ahead when the batch run commits, so what landed
+    since the batch run's cut-off is folded in again on top of it.
+    """
+    summaries_in_order = ordered_summaries(spark, base_dir, "republish")
+    summaries_in_order.advance(REPUBLISHED_UNTIL + dt.timedelta(days=182))
+    summaries_in_order.republish(REPUBLISHED_UNTIL)
+    summaries_in_order.advance()
+    return snapshot_long(summaries_in_order.store, layout=STREAM_SUMMARIES)

@@ -64,3 +64,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` and its parents where they are missing."""
+    fs, p = hadoop_path(spark, path)
+    fs.mkdirs(p)
