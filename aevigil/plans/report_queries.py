@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aevigil.operators import cases, quality, summaries, views
+from aevigil.operators import alarms, cases, history, quality, summaries, views
 from aevigil.session import new_work_dir
 from aevigil.sources import tables
 
@@ -261,3 +261,21 @@ def current_cases(spark: SparkSession, base_dir: str) -> DataFrame:
 def disproportionality_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Drug and event pairs with their reporting ratios, and whether they are a safety signal."""
     return cases.disproportionality_signals(current_cases(spark, base_dir))
+
+
+def monthly_signal_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A running score for every drug and event pair and month, and whether it calls for an alarm."""
+    return alarms.monthly_signal_alarms(current_cases(spark, base_dir))
+
+
+# -- time --------------------------------------------------------------------------
+
+
+def monthly_nowcast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reports of each month so far, and how many to expect once its late reports have landed."""
+    return alarms.monthly_nowcast(_reports(spark, base_dir))
+
+
+def summary_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every value that a streaming summary ever showed, with the days on which it held."""
+    return history.summary_history(_reports(spark, base_dir))

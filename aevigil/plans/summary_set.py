@@ -131,25 +131,25 @@ def seven_summaries(reports: DataFrame, variant: str = BATCH) -> dict[str, DataF
     return summaries_from_cube(report_cube(reports, variant), variant)
 
 
-def long_form(tables: dict[str, DataFrame]) -> DataFrame:
-    """Stack summary tables into (summary, drug_name, adverse_event, report_month, measure, value).
+def long_form(tables: dict[str, DataFrame], also: Sequence[str] = ()) -> DataFrame:
+    """Stack summary tables into (summary, drug_name, adverse_event, report_month, measure, value) and the columns ``also``.
 
     Key columns a summary lacks are null; every other column is a measure and
     becomes one row with its value as a double (null stays null).
     """
     parts = []
     for name, df in tables.items():
-        measures = [c for c in df.columns if c not in LONG_KEYS]
+        measures = [c for c in df.columns if c not in LONG_KEYS and c not in also]
         keys = [(F.col(k) if k in df.columns else F.lit(None).cast("string")).alias(k) for k in LONG_KEYS]
         cells = F.array(
             *[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]
         )
         parts.append(
-            df.select(F.lit(name).alias("summary"), *keys, F.explode(cells).alias("_m")).select(
-                "summary", *LONG_KEYS, "_m.measure", "_m.value"
+            df.select(F.lit(name).alias("summary"), *keys, *also, F.explode(cells).alias("_m")).select(
+                "summary", *LONG_KEYS, "_m.measure", "_m.value", *also
             )
         )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(*[f.name for f in LONG_SCHEMA.fields])
+    return out.select(*[f.name for f in LONG_SCHEMA.fields], *also)
