@@ -137,7 +137,8 @@ def alike(like: Likeness):
 def confirmed(pairs: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
     """The pairs (a, b) of ids whose full shingle sets are alike enough. ``texts`` has columns id and text."""
     pairs = stored(pairs.distinct(), "pairs")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    # Stored first, so that its size is known and few ids are sent to the texts instead of all texts to the ids.
+    wanted = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "wanted")
     sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(full_sets(like), "id long, shingles binary"), "sets")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(alike(like), "a long, b long")
