@@ -13,10 +13,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aevigil.llm.code_points import LETTER, character_classes, code_points, lower_case, run_hashes
 from aevigil.llm.word_arrays import mix, text_blocks
@@ -183,7 +183,7 @@ def tag_languages(docs: DataFrame, text: str, tagger: Tagger) -> DataFrame:
 
     def guessed(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         scores, firsts = [], [np.zeros(1, np.int64)]
-        for a, b in text_blocks(column, 1 << 20):
+        for a, b in text_blocks(column, 1 << 18):
             features, first, texts = word_features(column[a:b])
             if len(first) > 1 and tagger.languages:
                 scores.append(np.add.reduceat(tagger.weights[features], first[:-1]))
@@ -198,15 +198,16 @@ def tag_languages(docs: DataFrame, text: str, tagger: Tagger) -> DataFrame:
             certainty[full] = np.add.reduceat(found.max(1), first[full]) / np.diff(first)[full]
         return names[best], score, certainty
 
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for series in batches:
-            column = pa.array(series, pa.string())
-            parts = [guessed(column[a:b]) for a, b in text_blocks(column, 1 << 22)]
-            languages, scores, certainties = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else ([], [], [])
-            yield pd.DataFrame({"lang_pred": languages, "score": scores, "certainty": certainties})
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch[text]
+            parts = [guessed(column[a:b]) for a, b in text_blocks(column, 1 << 21)]
+            if parts:
+                found = [pa.array(np.concatenate(x)) for x in zip(*parts, strict=True)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *found], [*batch.schema.names, "lang_pred", "score", "certainty"])
 
-    guess = F.pandas_udf(predict, "lang_pred string, score double, certainty double")
-    return kept.withColumn("_guess", guess(F.col(text))).select(*kept.columns, "_guess.lang_pred", "_guess.score", "_guess.certainty")
+    added = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("certainty", T.DoubleType())]
+    return kept.mapInArrow(predict, T.StructType([*kept.schema.fields, *added]))
 
 
 def held_out(key: str) -> Column:
