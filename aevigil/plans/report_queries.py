@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aevigil.operators import alarms, cases, history, quality, summaries, views
+from aevigil.operators import alarms, cases, history, quality, shrunken, summaries, views
 from aevigil.session import new_work_dir
 from aevigil.sources import tables
 
@@ -263,6 +263,11 @@ def disproportionality_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     return cases.disproportionality_signals(current_cases(spark, base_dir))
 
 
+def shrunken_signals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drug and event pairs with a signal score that few cases can't inflate."""
+    return shrunken.shrunken_signals(current_cases(spark, base_dir))
+
+
 def monthly_signal_alarms(spark: SparkSession, base_dir: str) -> DataFrame:
     """A running score for every drug and event pair and month, and whether it calls for an alarm."""
     return alarms.monthly_signal_alarms(current_cases(spark, base_dir))
