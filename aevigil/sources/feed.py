@@ -138,20 +138,21 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def _not_in_table(lines: DataFrame, path: str) -> DataFrame:
-    """The lines of files that the table at ``path`` has no row of."""
+    """The lines that the table at ``path`` does not hold yet."""
     spark = lines.sparkSession
     if not exists(spark, path):
         return lines
-    done = spark.read.schema("file_name string").parquet(path).distinct()
-    return lines.join(done, "file_name", "left_anti")
+    done = spark.read.schema("file_name string, line_no int").parquet(path)
+    return lines.join(done, ["file_name", "line_no"], "left_anti").select(*lines.columns)
 
 
 def ingest_feed(lines: DataFrame, reports_path: str, quarantine_path: str) -> None:
     """Append accepted reports to the report table and rejected lines to the quarantine table.
 
-    Both keep the file name, line number and landing time. A file that a table
-    already has rows of is not appended to it again, so a run that failed
-    between the two appends, or was simply repeated, adds no row twice.
+    Both keep the file name, line number and landing time. A line that a table
+    already has is not appended to it again, so a run that broke off at any
+    point, even with a file's lines appended in part, can be repeated: it adds
+    what is missing and no row twice.
     """
     parsed = parse_feed_lines(lines).cache()
     good = parsed.filter(F.col("kind") == "report").select(
