@@ -21,7 +21,7 @@ NUMBERING_BUCKETS = 4096
 
 
 def row_numbers(rows: DataFrame, key: str, out: str = "row_number") -> DataFrame:
-    """Number all rows from 0 without gaps, in an order set by ``key`` alone.
+    """Number all rows from 0 without gaps, in an order set by ``key`` and, among rows that share one, by their content.
 
     Rows are dealt into hash buckets of the key and numbered within them; a
     bucket starts where the buckets before it end. Only the table of bucket
@@ -32,7 +32,8 @@ def row_numbers(rows: DataFrame, key: str, out: str = "row_number") -> DataFrame
     sizes = rows.select(bucket.alias("_bucket")).groupBy("_bucket").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key))
+    content = F.xxhash64(*[F.col(f.name) for f in rows.schema.fields if "map<" not in f.dataType.simpleString()])
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(key, content))
     return (
         rows.withColumn("_bucket", bucket)
         .withColumn("_within", within)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import itertools
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -37,6 +38,26 @@ def test_shards_are_even_gapless_and_reproducible(spark):
     assert sharding.assign_shards(rows.limit(0), "key", 7).count() == 0
 
 
+def test_rows_with_equal_keys_keep_their_places(spark):
+    rows = spark.range(2000).select((F.col("id") % 7).alias("key"), F.col("id").cast("string").alias("text"))
+    places = [{tuple(r) for r in sharding.assign_shards(rows.repartition(n), "key", 5).select("text", "shard", "slot").collect()} for n in (1, 3, 11)]
+    assert places[0] == places[1] == places[2] and len(places[0]) == 2000
+
+
+def test_document_shards_equal_plain_python(spark):
+    base = f"{os.environ['TEST_DATA_DIR']}/odd"
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{base}/documents.parquet").collect()}
+    found = sharding.document_shards(spark, base).collect()
+    assert {r.doc_id for r in found} == texts.keys() and len(found) == len(texts)
+    slots = collections.defaultdict(list)
+    for r in found:
+        data = (texts[r.doc_id] or "").encode()
+        assert r.size == len(data) + 1 and r.law == "rows" and r.text_crc32 == zlib.crc32(data)
+        slots[r.shard].append(r.slot)
+    assert slots.keys() == set(range(16)) and all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
+
+
 def test_fingerprints_estimate_likeness(spark):
     text = sentence(1, 2000)
     rows = [(text, text), (text, text[: len(text) // 2]), (text, sentence(2, 2000)), (None, ""), ("one two", "one two")]
