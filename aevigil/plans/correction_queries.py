@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from aevigil.operators import corrections, summaries
+from aevigil.operators.correction_audit import correction_audit as audit_corrections
 from aevigil.plans.publish import snapshot_long
 from aevigil.schema import STREAM_SUMMARIES
 from aevigil.session import new_work_dir
@@ -66,6 +67,11 @@ def apply_temporal_corrections(spark: SparkSession, base_dir: str, rejects_path:
     return corrections.apply_temporal_corrections(state, accepted)
 
 
+def correction_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The value that each accepted request replaced, and when its own was next changed."""
+    return audit_corrections(tables.reports(spark, base_dir), _requests(spark, base_dir))
+
+
 def ordered_summaries(spark: SparkSession, base_dir: str, purpose: str) -> OrderedSummaries:
     """An empty store and the log of landed reports and correction requests that is to fill it."""
     log = EventLog(tables.reports(spark, base_dir), _requests(spark, base_dir))
