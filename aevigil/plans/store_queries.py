@@ -6,7 +6,6 @@ folder; the returned DataFrame reads the committed snapshot there.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +19,14 @@ from aevigil.plans.intake import apply_correction_requests
 from aevigil.schema import BATCH_SUMMARIES, LONG_SCHEMA
 from aevigil.session import new_work_dir
 from aevigil.sources import feed, tables
+from aevigil.sources.fs import list_names
 from aevigil.sources.store import SummaryStore
 from aevigil.streaming.summary_stream import SummaryStreamJob
 
 #: Versions that the monthly load keeps readable.
 MONTHLY_VERSIONS = 3
+#: Name under which commits record the months that the monthly load has folded in.
+MONTHLY_LOAD = "monthly load"
 
 
 def published_store(spark: SparkSession, base_dir: str, purpose: str) -> SummaryStore:
@@ -96,22 +98,35 @@ def batch_stream_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     return disagreements(*(publish.snapshot_long(s, layout=BATCH_SUMMARIES) for s in (store, streamed)))
 
 
+def landing_months(reports: DataFrame) -> dict[str, DataFrame]:
+    """The reports of each UTC month of landing, oldest first, stored apart so that a month's job reads only its own."""
+    path = new_work_dir(reports.sparkSession, "by-month")
+    reports.withColumn("landing_month", utc_month("landed_at")).write.partitionBy("landing_month").parquet(path)
+    folders = sorted(n for n in list_names(reports.sparkSession, path) if n.startswith("landing_month="))
+    read = reports.sparkSession.read.schema(reports.schema)
+    return {folder.split("=")[1]: read.parquet(f"{path}/{folder}") for folder in folders}
+
+
 def load_by_month(store: SummaryStore, reports: DataFrame) -> list[str]:
     """Fold reports into the cumulative summaries, one version for each UTC month of landing; return the months."""
-    months = sorted(r[0] for r in reports.select(utc_month("landed_at")).distinct().collect())
-    load = SummaryStreamJob(store, "monthly load")
-    for number, month in enumerate(months):
-        start = dt.datetime.strptime(month, "%Y-%m").replace(tzinfo=dt.timezone.utc)
-        end = (start + dt.timedelta(days=31)).replace(day=1)
-        load(reports.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(end))), number)
-    return months
+    months = landing_months(reports)
+    load = SummaryStreamJob(store, MONTHLY_LOAD)
+    for number, rows in enumerate(months.values()):
+        load(rows, number)
+    return list(months)
+
+
+def landing_month_leftovers(store: SummaryStore, months: list[str]) -> DataFrame:
+    """The stored folders that a monthly load no longer needs, by the month they were written for."""
+    rows = [(months[x.commit.batches[MONTHLY_LOAD]], x.status, x.paths) for x in store.leftovers()]
+    return store.spark.createDataFrame(rows, "landing_month string, status string, paths array<string>")
 
 
 def snapshot_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the reports month by month and return every version of the summaries that is still kept."""
     store = SummaryStore(spark, new_work_dir(spark, "retention"), keep_versions=MONTHLY_VERSIONS)
     months = load_by_month(store, tables.reports(spark, base_dir))
-    kept = [(months[v.batches["monthly load"]], publish.snapshot_long(store, v)) for v in store.versions()]
+    kept = [(months[v.batches[MONTHLY_LOAD]], publish.snapshot_long(store, v)) for v in store.versions()]
     parts = [rows.select(F.lit(month).alias("landing_month"), "*") for month, rows in kept]
     nothing = spark.createDataFrame([], LONG_SCHEMA).select(F.lit("").alias("landing_month"), "*")
     return reduce(DataFrame.unionByName, parts, nothing)
