@@ -8,12 +8,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aevigil.functions.dates import utc_month
 from aevigil.operators.reconcile import disagreements
-from aevigil.operators.summaries import STREAM
 from aevigil.plans import publish
 from aevigil.plans.intake import apply_correction_requests
 from aevigil.schema import BATCH_SUMMARIES, LONG_SCHEMA
@@ -25,8 +24,8 @@ from aevigil.streaming.summary_stream import SummaryStreamJob
 
 #: Versions that the monthly load keeps readable.
 MONTHLY_VERSIONS = 3
-#: Name under which commits record the months that the monthly load has folded in.
-MONTHLY_LOAD = "monthly load"
+#: Name under which commits record the parts of the reports that a load in parts has folded in.
+LOAD = "load in parts"
 
 
 def published_store(spark: SparkSession, base_dir: str, purpose: str) -> SummaryStore:
@@ -90,43 +89,51 @@ def two_feed_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     return publish.snapshot_long(store, layout=BATCH_SUMMARIES)
 
 
-def batch_stream_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every summary value on which the batch and the streaming definitions disagree over the same reports."""
-    store = published_store(spark, base_dir, "reconcile-batch")
-    streamed = SummaryStore(spark, new_work_dir(spark, "reconcile-stream"))
-    publish.publish_summaries(spark, tables.reports(spark, base_dir), streamed, STREAM)
-    return disagreements(*(publish.snapshot_long(s, layout=BATCH_SUMMARIES) for s in (store, streamed)))
+def landed_by(reports: DataFrame, period: Column) -> dict[str, DataFrame]:
+    """The reports of each period of landing, oldest first, stored apart so that a period's job reads only its own."""
+    path = new_work_dir(reports.sparkSession, "by-period")
+    reports.withColumn("landing_period", period).write.partitionBy("landing_period").parquet(path)
+    folders = sorted(n for n in list_names(reports.sparkSession, path) if n.startswith("landing_period="))
+    read = reports.sparkSession.read.schema(reports.schema)
+    return {folder.split("=")[1]: read.parquet(f"{path}/{folder}") for folder in folders}
 
 
 def landing_months(reports: DataFrame) -> dict[str, DataFrame]:
-    """The reports of each UTC month of landing, oldest first, stored apart so that a month's job reads only its own."""
-    path = new_work_dir(reports.sparkSession, "by-month")
-    reports.withColumn("landing_month", utc_month("landed_at")).write.partitionBy("landing_month").parquet(path)
-    folders = sorted(n for n in list_names(reports.sparkSession, path) if n.startswith("landing_month="))
-    read = reports.sparkSession.read.schema(reports.schema)
-    return {folder.split("=")[1]: read.parquet(f"{path}/{folder}") for folder in folders}
+    """The reports of each UTC month of landing."""
+    return landed_by(reports, utc_month("landed_at"))
 
 
-def load_by_month(store: SummaryStore, reports: DataFrame) -> list[str]:
-    """Fold reports into the cumulative summaries, one version for each UTC month of landing; return the months."""
-    months = landing_months(reports)
-    load = SummaryStreamJob(store, MONTHLY_LOAD)
-    for number, rows in enumerate(months.values()):
+def load_in_parts(store: SummaryStore, parts: dict[str, DataFrame]) -> list[str]:
+    """Fold parts of the reports into the cumulative summaries, one version for each; return their names."""
+    load = SummaryStreamJob(store, LOAD)
+    for number, rows in enumerate(parts.values()):
         load(rows, number)
-    return list(months)
+    return list(parts)
+
+
+def batch_stream_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every summary value on which the batch and the streaming job disagree over the same reports.
+
+    The streaming job takes the reports as one micro-batch per landing year, so
+    that faults in adding up micro-batches show as well.
+    """
+    store = published_store(spark, base_dir, "reconcile-batch")
+    streamed = SummaryStore(spark, new_work_dir(spark, "reconcile-stream"))
+    load_in_parts(streamed, landed_by(tables.reports(spark, base_dir), F.left(utc_month("landed_at"), F.lit(4))))
+    return disagreements(*(publish.snapshot_long(s, layout=BATCH_SUMMARIES) for s in (store, streamed)))
 
 
 def landing_month_leftovers(store: SummaryStore, months: list[str]) -> DataFrame:
     """The stored folders that a monthly load no longer needs, by the month they were written for."""
-    rows = [(months[x.commit.batches[MONTHLY_LOAD]], x.status, x.paths) for x in store.leftovers()]
+    rows = [(months[x.commit.batches[LOAD]], x.status, x.paths) for x in store.leftovers()]
     return store.spark.createDataFrame(rows, "landing_month string, status string, paths array<string>")
 
 
 def snapshot_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the reports month by month and return every version of the summaries that is still kept."""
     store = SummaryStore(spark, new_work_dir(spark, "retention"), keep_versions=MONTHLY_VERSIONS)
-    months = load_by_month(store, tables.reports(spark, base_dir))
-    kept = [(months[v.batches[MONTHLY_LOAD]], publish.snapshot_long(store, v)) for v in store.versions()]
+    months = load_in_parts(store, landing_months(tables.reports(spark, base_dir)))
+    kept = [(months[v.batches[LOAD]], publish.snapshot_long(store, v)) for v in store.versions()]
     parts = [rows.select(F.lit(month).alias("landing_month"), "*") for month, rows in kept]
     nothing = spark.createDataFrame([], LONG_SCHEMA).select(F.lit("").alias("landing_month"), "*")
     return reduce(DataFrame.unionByName, parts, nothing)
