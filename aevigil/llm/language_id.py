@@ -83,11 +83,11 @@ def word_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return features.ravel(), first, np.searchsorted(starts, offsets)
 
 
-def marginals(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Each word's label probabilities by forward-backward over all chains at once.
+def messages(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Forward-backward over all chains at once: each word's message from before, itself included, from after, and its own.
 
     ``scores`` holds a row of label scores per word; chain i has the rows from
-    first[i] to first[i + 1].
+    first[i] to first[i + 1]. Messages are known up to a factor per word.
     """
     lengths = np.diff(first)
     order = np.argsort(-lengths, kind="stable")
@@ -105,10 +105,22 @@ def marginals(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) ->
         at = heads[: active[t]] + t
         message = (back[at] * own[at]) @ step.T
         back[at - 1] = message / message.sum(1, keepdims=True)
+    return ahead, back, own
+
+
+def marginals(ahead: np.ndarray, back: np.ndarray) -> np.ndarray:
+    """Each word's label probabilities, from its messages."""
     both = ahead * back
     return both / both.sum(1, keepdims=True)
 
 
+def pair_marginals(ahead: np.ndarray, back: np.ndarray, own: np.ndarray, transitions: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """The probabilities of the labels of the words in ``follows`` together with those of the words before them."""
+    step = np.exp(transitions - transitions.max())
+    pair = ahead[follows - 1][:, :, None] * step * (own * back)[follows][:, None, :]
+    return pair / pair.sum((1, 2), keepdims=True)
+
+
 def fit(sample: list[tuple[str, str]], seed: int = 0) -> Tagger:
     """Train on (language, text) rows.
 
@@ -142,12 +154,11 @@ def fit(sample: list[tuple[str, str]], seed: int = 0) -> Tagger:
     follows = np.flatnonzero(follows)
     for _ in range(EPOCHS if len(words) else 0):
         scores = np.add.reduceat(weights[flat], edges)
-        found = marginals(scores, chains, transitions)
+        ahead, back, own = messages(scores, chains, transitions)
+        found = marginals(ahead, back)
         miss = np.repeat(truth - found, counts, axis=0)
         slope = np.stack([np.bincount(flat, miss[:, k], FEATURES) for k in range(n)], 1) - 0.01 * weights
-        # The pair probabilities follow from both words' own, tied by the transitions.
-        pair = found[follows - 1][:, :, None] * np.exp(transitions) * found[follows][:, None, :]
-        pair /= pair.sum((1, 2), keepdims=True)
+        pair = pair_marginals(ahead, back, own, transitions, follows)
         turn = truth[follows - 1].T @ truth[follows] - pair.sum(0) - 0.01 * transitions
         for values, grad, seen in ((weights, slope, seen_w), (transitions, turn, seen_t)):
             seen += grad**2
@@ -192,7 +203,7 @@ def tag_languages(docs: DataFrame, text: str, tagger: Tagger) -> DataFrame:
         best, score, certainty = np.full(len(column), len(names) - 1), np.zeros(len(column)), np.zeros(len(column))
         full = np.flatnonzero(np.diff(first))
         if scores and len(full):
-            found = marginals(np.concatenate(scores), np.append(first[full], first[-1]), tagger.transitions)
+            found = marginals(*messages(np.concatenate(scores), np.append(first[full], first[-1]), tagger.transitions)[:2])
             mean = np.add.reduceat(found, first[full]) / np.diff(first)[full, None]
             best[full], score[full] = mean.argmax(1), np.minimum(mean.max(1), 1.0)
             certainty[full] = np.add.reduceat(found.max(1), first[full]) / np.diff(first)[full]
