@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aevigil.functions.gamma import digamma, gamma_cdf, log_gamma
+from aevigil.session import checkpoint_root
 
 LEAST, MOST = 0.001, 1000.0
 #: Pairs are fitted in classes: expected cases this close in ln, and counts of this many digits.
@@ -124,8 +125,10 @@ def shrunken_signals(cases: DataFrame) -> DataFrame:
     bound the ratio's 5% quantile. Cases without a drug or an event count
     nowhere. The fit reads classes of like pairs, whose number grows far slower
     than that of the pairs, and the numbers of drugs and events by their cases.
+    The cases are counted once, as the fit and the scores both start from the pairs.
     """
-    pairs = cases.where("drug_name IS NOT NULL AND adverse_event IS NOT NULL").groupBy("drug_name", "adverse_event").agg(F.count(F.lit(1)).alias("cases"))
+    checkpoint_root(cases.sparkSession)
+    pairs = cases.where("drug_name IS NOT NULL AND adverse_event IS NOT NULL").groupBy("drug_name", "adverse_event").agg(F.count(F.lit(1)).alias("cases")).checkpoint()
     drugs = pairs.groupBy("drug_name").agg(F.sum("cases").alias("of_drug"))
     events = pairs.groupBy("adverse_event").agg(F.sum("cases").alias("of_event"))
     total = pairs.agg(F.sum("cases")).first()[0] or 0
