@@ -23,6 +23,7 @@ from aevigil.functions import (
     utc_date,
     utc_month,
 )
+from aevigil.operators.repeats import with_repeats_marked
 from aevigil.schema import COMPLETE_FILE_SUFFIX, REPORT_COLUMNS, SEVERE_LABELS
 
 # Quarantine reasons, checked in this order; the first failure wins.
@@ -125,24 +126,12 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
     """Reports with exact repeats removed (all columns equal, nulls equal).
 
     A row whose report id occurs only once cannot repeat another row, so only
-    the rows of repeated or null ids go through the de-duplicating shuffle;
-    the others pass straight through. The repeated ids are found with a narrow
-    count per id, and adaptive execution broadcasts them when they are few.
+    the rows whose id may occur again, or is null, go through the
+    de-duplicating shuffle; the others pass straight through.
     """
-    cols = reports.columns
-    has_id = F.col("report_id").isNotNull()
-    repeated = (
-        reports.filter(has_id)
-        .groupBy("report_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .select("report_id")
-    )
-    singles = reports.filter(has_id).join(repeated, "report_id", "left_anti").select(*cols)
-    candidates = reports.filter(~has_id).unionByName(
-        reports.filter(has_id).join(repeated, "report_id", "left_semi").select(*cols)
-    )
-    return singles.unionByName(candidates.dropDuplicates())
+    marked = with_repeats_marked(reports, "report_id")
+    single, several = (marked.where(c).drop("may_repeat") for c in ("NOT may_repeat", "may_repeat"))
+    return single.unionByName(several.dropDuplicates())
 
 
 def duplicate_reports(reports: DataFrame) -> DataFrame:
