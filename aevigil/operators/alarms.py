@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aevigil.functions.dates import month_key, parse_date_strict, utc_month
+from aevigil.session import checkpoint_root
 
 #: An alarm is raised from this score on.
 ALARM_SCORE = 5.0
@@ -22,9 +23,11 @@ def monthly_signal_alarms(cases: DataFrame) -> DataFrame:
     zero. With S the plain running sum, that score is S less the lowest S so
     far (zero at most), so it comes from two window functions instead of a walk
     through the months. Months in which the drug has no case change nothing.
+    The cases are counted once, and everything else starts from these counts.
     """
+    checkpoint_root(cases.sparkSession)
     dated = cases.where("drug_name IS NOT NULL AND adverse_event IS NOT NULL AND report_date IS NOT NULL")
-    counted = dated.groupBy("drug_name", "adverse_event", month_key(F.col("report_date")).alias("report_month")).agg(F.count(F.lit(1)).alias("cases"))
+    counted = dated.groupBy("drug_name", "adverse_event", month_key(F.col("report_date")).alias("report_month")).agg(F.count(F.lit(1)).alias("cases")).checkpoint()
     # One row for each month: all cases up to and including it.
     of_month = sorted(counted.groupBy("report_month").agg(F.sum("cases")).collect())
     until, so_far = [], 0

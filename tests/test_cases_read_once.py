@@ -6,10 +6,11 @@ import datetime as dt
 
 import pytest
 
+from aevigil.operators.alarms import monthly_signal_alarms
 from aevigil.operators.shrunken import shrunken_signals
 
 
-@pytest.mark.parametrize("signals", [shrunken_signals])
+@pytest.mark.parametrize("signals", [shrunken_signals, monthly_signal_alarms])
 def test_signals_read_the_cases_once(spark, signals):
     read = spark.sparkContext.accumulator(0)
 
