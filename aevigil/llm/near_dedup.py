@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from aevigil.llm.components import connected_components, stored
 from aevigil.llm.word_arrays import mix, shingle_sets, text_blocks
+from aevigil.session import setting
 from aevigil.sources.tables import read_table
 
 #: Permutations, each with a minimum and a maximum.
@@ -26,6 +27,11 @@ PERMUTATIONS = 90
 
 SIGNED = "id long, n_shingles long, set_key binary, sketch array<long>, bands array<long>"
 
+#: Bytes of text whose words are hashed at once, which takes some fifty times as much memory.
+TEXT_BYTES = 1 << 19
+#: Bytes of texts or shingle sets handed to a task's Python at once; both sides hold them meanwhile.
+BATCH_BYTES = 1 << 22
+
 #: 64-bit words of a set's parity sketch.
 SKETCH_WORDS = 16
 
@@ -85,7 +91,7 @@ def signatures(like: Likeness):
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in text_blocks(batch[1]):
+            for a, b in text_blocks(batch[1], TEXT_BYTES):
                 part = batch.slice(a, b - a)
                 sets = list(shingle_sets(part[1], like.words))
                 keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
@@ -111,7 +117,7 @@ def full_sets(like: Likeness):
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in text_blocks(batch[1]):
+            for a, b in text_blocks(batch[1], TEXT_BYTES):
                 part = batch.slice(a, b - a)
                 sets = [s.tobytes() for s in shingle_sets(part[1], like.words)]
                 yield pa.RecordBatch.from_arrays([part[0], pa.array(sets, pa.binary())], ["id", "shingles"])
@@ -134,14 +140,20 @@ def alike(like: Likeness):
     return compare
 
 
+def stored_in_small_batches(rows: DataFrame, purpose: str) -> DataFrame:
+    """``stored``, where Python gets few bytes at a time, so that long texts and large sets take little memory."""
+    with setting(rows.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES):
+        return stored(rows, purpose)
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, like: Likeness) -> DataFrame:
     """The pairs (a, b) of ids whose full shingle sets are alike enough. ``texts`` has columns id and text."""
     pairs = stored(pairs.distinct(), "pairs")
     # Stored first, so that its size is known and few ids are sent to the texts instead of all texts to the ids.
     wanted = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "wanted")
-    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(full_sets(like), "id long, shingles binary"), "sets")
+    sets = stored_in_small_batches(texts.join(wanted, "id", "left_semi").mapInArrow(full_sets(like), "id long, shingles binary"), "sets")
     side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"of_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(alike(like), "a long, b long")
+    return stored_in_small_batches(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(alike(like), "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", like: Likeness = Likeness()) -> DataFrame:
@@ -161,7 +173,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", li
     first rule out the pairs that cannot be alike.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    signed = stored(texts.mapInArrow(signatures(like), SIGNED), "signatures")
+    signed = stored_in_small_batches(texts.mapInArrow(signatures(like), SIGNED), "signatures")
     full = signed.where("n_shingles > 0 AND id IS NOT NULL")
     classes = full.groupBy("set_key").agg(F.min("id").alias("class"))
     heads = full.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
@@ -173,7 +185,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", li
     centre = shared.join(popular, "id").groupBy("band").agg(F.max_by("id", F.struct("popularity", "id")).alias("centre"))
     stars = shared.join(centre, "band").select("id", F.explode(F.array("first", "centre")).alias("other")).where("id <> other")
     stars = stars.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-    links = stored(confirmed(stars, texts, like), "stars")
+    links = confirmed(stars, texts, like)
 
     joined = connected_components(links)
     placed = shared.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
