@@ -27,7 +27,22 @@ BAD_SCORE = "bad_score"
 INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean")
 # Casts also take a date with a time after it for a date, and a date alone for a timestamp.
 _DATE_SHAPE = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\s*$"
-_WHOLE_VALUE = {"date": lambda text: text.rlike(_DATE_SHAPE), "timestamp": lambda text: ~text.rlike(_DATE_SHAPE)}
+# Texts that a cast may take. It raises and catches an error inside for any other, which takes far longer than this look.
+_EDGE = r"[\x00-\x20\x7F]*"
+_NUMBER_SHAPE = rf"^{_EDGE}[+-]?[0-9]+{_EDGE}$"
+_DOUBLE_SHAPE = (
+    rf"^{_EDGE}[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[fFdD]?"
+    rf"|0[xX][0-9a-fA-F.]+[pP][+-]?[0-9]+[fFdD]?|(?i:nan|inf|infinity)){_EDGE}$"
+)
+_BOOLEAN_SHAPE = rf"^{_EDGE}(?i:t|true|y|yes|1|f|false|n|no|0){_EDGE}$"
+_WHOLE_VALUE = {
+    "int": lambda text: text.rlike(_NUMBER_SHAPE),
+    "bigint": lambda text: text.rlike(_NUMBER_SHAPE),
+    "boolean": lambda text: text.rlike(_BOOLEAN_SHAPE),
+    "double": lambda text: text.rlike(_DOUBLE_SHAPE),
+    "date": lambda text: text.rlike(_DATE_SHAPE),
+    "timestamp": lambda text: ~text.rlike(_DATE_SHAPE),
+}
 
 _N = len(REPORT_COLUMNS)
 _FIELDS_SCHEMA = T.StructType([T.StructField(f"f{i}", T.StringType(), True) for i in range(_N)])
