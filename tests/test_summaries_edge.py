@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from aevigil.operators import summaries
-from aevigil.plans.summary_set import seven_summaries
+from aevigil.plans.summary_set import report_cube, seven_summaries
 from tests.edge_rows import edge_reports
 
 
@@ -112,3 +113,13 @@ def test_quarantine_writes_failures_and_passes_valid_rows(spark, edge):
         ("E5", "bad_score"),
     }
     assert sorted(r.report_id for r in valid.collect()) == ["E1", "E1"]
+
+
+def test_report_cube_does_not_grow_with_the_months_of_each_pair(spark):
+    rows = spark.range(600).selectExpr(
+        "string(id) report_id", "date_format(add_months(DATE '2000-01-01', int(id % 200)), 'yyyy-MM-dd') report_date", "'D' || id % 3 drug_name",
+        "'Rash' adverse_event", "'High' severity", "'Recovered' outcome", "1 seriousness_score",
+    )
+    cube = report_cube(rows)
+    assert cube.count() == 3 + 200
+    assert {r.n for r in cube.groupBy("by_month").agg(F.sum("n_ids").alias("n")).collect()} == {600}
