@@ -15,6 +15,7 @@ from aevigil.functions.dates import utc_month
 from aevigil.operators.reconcile import disagreements
 from aevigil.plans import publish
 from aevigil.plans.intake import apply_correction_requests
+from aevigil.plans.summary_set import SUMMARIZED
 from aevigil.schema import BATCH_SUMMARIES, LONG_SCHEMA
 from aevigil.session import new_work_dir
 from aevigil.sources import feed, tables
@@ -90,11 +91,12 @@ def two_feed_publish(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def landed_by(reports: DataFrame, period: Column) -> dict[str, DataFrame]:
-    """The reports of each period of landing, oldest first, stored apart so that a period's job reads only its own."""
+    """What the summaries need of each landing period's reports, oldest first, stored apart so that a period's job reads only its own."""
     path = new_work_dir(reports.sparkSession, "by-period")
-    reports.withColumn("landing_period", period).write.partitionBy("landing_period").parquet(path)
+    summarized = reports.select(*SUMMARIZED, period.alias("landing_period"))
+    summarized.write.partitionBy("landing_period").parquet(path)
     folders = sorted(n for n in list_names(reports.sparkSession, path) if n.startswith("landing_period="))
-    read = reports.sparkSession.read.schema(reports.schema)
+    read = reports.sparkSession.read.schema(summarized.drop("landing_period").schema)
     return {folder.split("=")[1]: read.parquet(f"{path}/{folder}") for folder in folders}
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from aevigil.functions.dates import utc_month
 from aevigil.plans import store_queries
+from aevigil.plans.summary_set import SUMMARIZED
 from aevigil.schema import BATCH_SUMMARIES, LONG_KEYS, STREAM_SUMMARIES
 from aevigil.sources import tables
 from tests.conftest import data_root
@@ -49,3 +50,10 @@ def test_reconciling_lists_what_the_two_jobs_see_differently(spark):
     found = {tuple(r)[:-2]: (r.batch_value, r.stream_value) for r in store_queries.batch_stream_reconcile(spark, base).collect()}
     assert found.keys() == expected and expected
     assert all(v == pytest.approx((batch.get(k), stream.get(k))) for k, v in found.items())
+
+
+def test_a_landing_period_keeps_only_what_summaries_need(spark):
+    reports = tables.reports(spark, f"{data_root()}/sf0.001")
+    months = store_queries.landing_months(reports)
+    assert {tuple(rows.columns) for rows in months.values()} == {tuple(SUMMARIZED)}
+    assert sum(rows.count() for rows in months.values()) == reports.count()
