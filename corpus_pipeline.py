@@ -16,7 +16,7 @@ from aevigil.llm.components import stored
 from aevigil.llm.language_id import UNDETERMINED, document_tagger, tag_languages
 from aevigil.llm.line_dedup import remove_repeated_chunks
 from aevigil.llm.mixing import mixed_documents
-from aevigil.llm.near_dedup import near_duplicates
+from aevigil.llm.near_dedup import near_duplicates, stored_in_small_batches
 from aevigil.llm.token_queries import RANK_FILE
 from aevigil.sources.tables import read_table
 
@@ -37,7 +37,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     chance = 1 / len(tagger.languages)
     tagged = tag_languages(docs, "text", tagger)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("certainty") >= chance + ABOVE_CHANCE * (1 - chance))
-    return tagged.where(known).select(*docs.columns)
+    # Later stages run beside whatever memory the tagging leaves its processes with.
+    return stored_in_small_batches(tagged.where(known).select(*docs.columns), "languages")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
